@@ -293,8 +293,14 @@ payers AS (SELECT DISTINCT user_id FROM fact_invoice WHERE is_paid AND amount >
 
 
 def with_marts(select: str) -> str:
-    """A full SQL statement: the staged and mart CTEs, then ``select``."""
-    return f"WITH {MART_CTES}\n{select}"
+    """A full SQL statement: the staged and mart CTEs, then ``select``.
+
+    ``select`` may open with its own ``WITH``; its CTEs follow the mart ones.
+    """
+    body = select.lstrip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {MART_CTES},\n{body[4:]}"
+    return f"WITH {MART_CTES}\n{body}"
 
 
 DIM_USER_SQL = with_marts("SELECT * FROM dim_user")
