@@ -197,16 +197,19 @@ def feature_retention_lift(
     return long.withColumn("lift", lift)
 
 
-def _normal_two_sided_p(z: float | None) -> float | None:
-    if z is None or math.isnan(z):
-        return None
-    return math.erfc(abs(z) / math.sqrt(2.0))
+def two_sided_p_value(z):
+    """Two-sided p-value of a standard normal score: 2 (1 - Phi(|z|)) = erfc(|z| / sqrt 2).
+
+    A vectorised pandas UDF over the (few) test rows; built per call so it
+    travels to Python workers by value.
+    """
 
+    def p_values(scores):
+        return scores.map(
+            lambda v: None if v is None or math.isnan(v) else math.erfc(abs(v) / math.sqrt(2.0))
+        ).astype("float64")
 
-@F.pandas_udf(T.DoubleType())
-def two_sided_p_value(z):
-    """Two-sided p-value of a standard normal score: 2 (1 - Phi(|z|))."""
-    return z.map(_normal_two_sided_p).astype("float64")
+    return F.pandas_udf(p_values, T.DoubleType())(z)
 
 
 def feature_lift_significance(lift: DataFrame) -> DataFrame:

@@ -40,13 +40,14 @@ def _status_rule(c):
     return normalize_label(c, "unknown")
 
 
+# Column rules of subscriptions: required columns, then optional ones.
+SUBSCRIPTION_RULES = {"start_date": parse_timestamp, "status": _status_rule}
+SUBSCRIPTION_OPTIONAL_RULES = {"end_date": parse_timestamp}
+
+
 def stg_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """Dates parsed (end_date if present) and status normalised; all rows kept."""
-    return apply_rules(
-        subscriptions,
-        {"start_date": parse_timestamp, "status": _status_rule},
-        {"end_date": parse_timestamp},
-    )
+    return apply_rules(subscriptions, SUBSCRIPTION_RULES, SUBSCRIPTION_OPTIONAL_RULES)
 
 
 def stg_invoices(invoices: DataFrame) -> DataFrame:

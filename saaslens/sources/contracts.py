@@ -19,15 +19,20 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class TableContract:
+    """Columns of a raw table in stored order; ``optional`` names may be absent."""
+
     name: str
-    required: Mapping[str, T.DataType]
-    optional: Mapping[str, T.DataType] = field(default_factory=dict)
+    columns: Mapping[str, T.DataType]
+    optional: frozenset = field(default_factory=frozenset)
+
+    @property
+    def required(self) -> dict[str, T.DataType]:
+        return {c: t for c, t in self.columns.items() if c not in self.optional}
 
     @property
     def schema(self) -> T.StructType:
-        """The full declared schema: required columns, then optional ones."""
-        cols = {**self.required, **self.optional}
-        return T.StructType([T.StructField(n, t, True) for n, t in cols.items()])
+        """The full declared schema in stored column order."""
+        return T.StructType([T.StructField(n, t, True) for n, t in self.columns.items()])
 
     def missing_columns(self, df: DataFrame) -> list[str]:
         present = set(df.columns)
@@ -49,15 +54,23 @@ RAW_TABLES: dict[str, TableContract] = {
             "session_date": _S,
             "utm_source": _S,
             "utm_medium": _S,
+            "utm_campaign": _S,
             "_seq": _L,
         },
-        {"utm_campaign": _S},
+        frozenset({"utm_campaign"}),
     ),
     "plans": TableContract("plans", {"plan_id": _L, "plan_name": _S, "price": _MONEY}),
     "subscriptions": TableContract(
         "subscriptions",
-        {"subscription_id": _L, "user_id": _L, "plan_id": _L, "start_date": _S, "status": _S},
-        {"end_date": _S},
+        {
+            "subscription_id": _L,
+            "user_id": _L,
+            "plan_id": _L,
+            "start_date": _S,
+            "end_date": _S,
+            "status": _S,
+        },
+        frozenset({"end_date"}),
     ),
     "invoices": TableContract(
         "invoices",
@@ -73,8 +86,14 @@ RAW_TABLES: dict[str, TableContract] = {
     ),
     "app_events": TableContract(
         "app_events",
-        {"event_id": _L, "user_id": _L, "event_date": _S, "received_at": T.TimestampType()},
-        {"event_name": _S},
+        {
+            "event_id": _L,
+            "user_id": _L,
+            "event_date": _S,
+            "event_name": _S,
+            "received_at": T.TimestampType(),
+        },
+        frozenset({"event_name"}),
     ),
     "channel_spend": TableContract(
         "channel_spend", {"channel": _S, "month": _S, "spend": _MONEY}
