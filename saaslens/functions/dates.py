@@ -36,7 +36,8 @@ CANONICAL = (
     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?$"
 )
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _canonical_text(col: Column | str) -> Column:
@@ -75,10 +76,10 @@ def utc_wallclock(col: Column | str) -> Column:
     Independent of ``spark.sql.session.timeZone``.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
 
 
 def epoch_micros(col: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a UTC ``TIMESTAMP_NTZ``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, c)
+    return F.timestamp_diff("MICROSECOND", _epoch(), c)

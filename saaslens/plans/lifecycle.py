@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from saaslens.functions import ratio
 from saaslens.operators.calendar import Period, day_spine
+from saaslens.operators.joins import join_groups
 from saaslens.plans.marts import with_marts
 from saaslens.plans.sql_rules import ratio_sql
 
@@ -40,13 +41,12 @@ def _running(points: DataFrame, grid: DataFrame, groups, key: str, name: str) ->
     sums = points.groupBy(*groups, F.col("at").alias(key)).agg(F.sum("delta").alias("delta"))
     all_keys = grid.select(*groups, key).withColumn("delta", F.lit(0)).unionByName(sums)
     w = Window.partitionBy(*groups).orderBy(key)  # calendar units per group only
-    return (
+    running = (
         all_keys.groupBy(*groups, key)
         .agg(F.sum("delta").alias("delta"))
         .withColumn(name, F.sum("delta").over(w))
-        .join(grid.select(*groups, key), [*groups, key], "left_semi")
-        .select(*groups, key, name)
     )
+    return join_groups(running, grid.select(*groups, key), [*groups, key], "left_semi").select(*groups, key, name)
 
 
 def _churn(subscription_fact: DataFrame, period: Period, groups) -> DataFrame:
@@ -74,8 +74,7 @@ def _churn(subscription_fact: DataFrame, period: Period, groups) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("churned"))
     )
     return (
-        grid.join(opening, [*groups, "month_start"], "left")
-        .join(churned, [*groups, "month_start"], "left")
+        join_groups(join_groups(grid, opening, [*groups, "month_start"], "left"), churned, [*groups, "month_start"], "left")
         .select(
             "month_start",
             *groups,

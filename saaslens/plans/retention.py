@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from saaslens.functions import ratio
 from saaslens.operators.calendar import Period
+from saaslens.operators.joins import join_groups
 from saaslens.plans.marts import with_marts
 from saaslens.plans.sql_rules import ratio_sql
 
@@ -61,7 +62,7 @@ def _retention(
         .agg(F.count(F.lit(1)).alias("retained_users"))
     )
     return (
-        eligible.join(retained, [*groups, "day_n"], "left")
+        join_groups(eligible, retained, [*groups, "day_n"], "left")
         .select(
             *groups,
             F.col("day_n").cast("int"),

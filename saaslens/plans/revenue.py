@@ -20,10 +20,13 @@ from saaslens.plans.marts import with_marts
 from saaslens.plans.sql_rules import ratio_sql
 
 MONEY = "decimal(18,2)"
-ZERO = F.lit(0).cast(MONEY)
 AVERAGE_MONTH_DAYS = 30.4375
 
 
+def _zero():
+    return F.lit(0).cast(MONEY)
+
+
 def _paid(inv: DataFrame) -> DataFrame:
     return inv.where(F.col("is_paid") & (F.col("amount") > 0))
 
@@ -65,7 +68,7 @@ def mrr_monthly(invoice_fact: DataFrame, period: Period) -> DataFrame:
     spark = invoice_fact.sparkSession
     totals = mrr_terms(invoice_fact, period).groupBy("month_start").agg(F.sum("term").alias("mrr"))
     return month_spine(spark, period).join(totals, "month_start", "left").select(
-        "month_start", F.coalesce(F.col("mrr"), ZERO).cast(MONEY).alias("mrr")
+        "month_start", F.coalesce(F.col("mrr"), _zero()).cast(MONEY).alias("mrr")
     )
 
 
@@ -98,7 +101,7 @@ def mrr_by_plan(invoice_fact: DataFrame, plan_dim: DataFrame, period: Period) ->
         ).alias("month_start"),
     )
     return grid.join(totals, ["month_start", "plan_id"], "left").select(
-        "month_start", "plan_id", "plan_name", F.coalesce("mrr", ZERO).cast(MONEY).alias("mrr")
+        "month_start", "plan_id", "plan_name", F.coalesce("mrr", _zero()).cast(MONEY).alias("mrr")
     )
 
 
@@ -119,19 +122,19 @@ def mrr_movements(invoice_fact: DataFrame, period: Period) -> DataFrame:
         "user_id", F.add_months("month_start", 1).alias("month_start"), F.col("cur").alias("prev")
     )
     both = user_mrr.join(prev, ["user_id", "month_start"], "full_outer").select(
-        "month_start", F.coalesce("cur", ZERO).alias("cur"), F.coalesce("prev", ZERO).alias("prev")
+        "month_start", F.coalesce("cur", _zero()).alias("cur"), F.coalesce("prev", _zero()).alias("prev")
     )
     cur, prv = F.col("cur"), F.col("prev")
     moves = both.groupBy("month_start").agg(
-        F.sum(F.when((prv == 0) & (cur > 0), cur).otherwise(ZERO)).alias("new_mrr"),
-        F.sum(F.when((prv > 0) & (cur > prv), cur - prv).otherwise(ZERO)).alias("expansion_mrr"),
-        F.sum(F.when((cur > 0) & (prv > cur), prv - cur).otherwise(ZERO)).alias("contraction_mrr"),
-        F.sum(F.when((prv > 0) & (cur == 0), prv).otherwise(ZERO)).alias("churned_mrr"),
+        F.sum(F.when((prv == 0) & (cur > 0), cur).otherwise(_zero())).alias("new_mrr"),
+        F.sum(F.when((prv > 0) & (cur > prv), cur - prv).otherwise(_zero())).alias("expansion_mrr"),
+        F.sum(F.when((cur > 0) & (prv > cur), prv - cur).otherwise(_zero())).alias("contraction_mrr"),
+        F.sum(F.when((prv > 0) & (cur == 0), prv).otherwise(_zero())).alias("churned_mrr"),
     )
     months = month_spine(spark, period).where(F.col("month_start") > F.lit(period.first_month))
     out = months.join(moves, "month_start", "left").select(
         "month_start",
-        *[F.coalesce(c, ZERO).cast(MONEY).alias(c) for c in ("new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr")],
+        *[F.coalesce(c, _zero()).cast(MONEY).alias(c) for c in ("new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr")],
     )
     return out.withColumn(
         "net_change",
@@ -157,7 +160,7 @@ def ltv_by_plan(invoice_fact: DataFrame, plan_dim: DataFrame) -> DataFrame:
         .select(
             "plan_id",
             "plan_name",
-            F.coalesce("revenue", ZERO).cast(MONEY).alias("revenue"),
+            F.coalesce("revenue", _zero()).cast(MONEY).alias("revenue"),
             F.coalesce("payers", F.lit(0)).cast("bigint").alias("payers"),
         )
         .withColumn("ltv", ratio("revenue", "payers"))
@@ -187,7 +190,7 @@ def arppu_monthly(invoice_fact: DataFrame, period: Period) -> DataFrame:
     )
     return m.select(
         "month_start",
-        F.coalesce("revenue", ZERO).cast(MONEY).alias("revenue"),
+        F.coalesce("revenue", _zero()).cast(MONEY).alias("revenue"),
         F.coalesce("paying_users", F.lit(0)).cast("bigint").alias("paying_users"),
     ).withColumn("arppu", ratio("revenue", "paying_users"))
 
@@ -200,16 +203,16 @@ def refunds_by_month(invoice_fact: DataFrame, period: Period) -> DataFrame:
         paid,
         period,
         [
-            F.sum(F.when(a > 0, a).otherwise(ZERO)).alias("gross_revenue"),
+            F.sum(F.when(a > 0, a).otherwise(_zero())).alias("gross_revenue"),
             F.count_if(a < 0).alias("refund_count"),
-            (-F.sum(F.when(a < 0, a).otherwise(ZERO))).alias("refund_amount"),
+            (-F.sum(F.when(a < 0, a).otherwise(_zero()))).alias("refund_amount"),
         ],
     )
     out = m.select(
         "month_start",
-        F.coalesce("gross_revenue", ZERO).cast(MONEY).alias("gross_revenue"),
+        F.coalesce("gross_revenue", _zero()).cast(MONEY).alias("gross_revenue"),
         F.coalesce("refund_count", F.lit(0)).cast("bigint").alias("refund_count"),
-        F.coalesce("refund_amount", ZERO).cast(MONEY).alias("refund_amount"),
+        F.coalesce("refund_amount", _zero()).cast(MONEY).alias("refund_amount"),
     )
     return out.withColumn(
         "net_revenue", (F.col("gross_revenue") - F.col("refund_amount")).cast(MONEY)
@@ -265,7 +268,7 @@ def cohort_revenue_curve(user_dim: DataFrame, invoice_fact: DataFrame, period: P
     w = Window.partitionBy("cohort_month").orderBy("month_offset")
     return (
         grid.join(revenue, ["cohort_month", "month_offset"], "left")
-        .withColumn("revenue", F.coalesce("revenue", ZERO).cast(MONEY))
+        .withColumn("revenue", F.coalesce("revenue", _zero()).cast(MONEY))
         .withColumn("cumulative_revenue", F.sum("revenue").over(w).cast(MONEY))
         .select(
             "cohort_month",
