@@ -14,9 +14,9 @@ UTC and a missing time is midnight.  Everything else (impossible days such as
 and the row stays.  Every row is parsed on its own, so the result never
 depends on neighbouring rows or on how the data is partitioned.
 
-The rule is built from JVM expressions only (two ``regexp_replace`` rewrites
-to one canonical layout, one ``rlike`` check, fixed-position ``substring``
-and ``try_make_timestamp_ntz``), so it stays inside whole-stage code
+The rule is built from JVM expressions only (a character-set trim,
+fixed-position rewrites to one canonical layout, one ``rlike`` check and the
+string to ``timestamp_ntz`` cast), so it stays inside whole-stage code
 generation and does not depend on the session time zone.
 """
 
@@ -41,32 +41,39 @@ def _epoch() -> Column:
 
 
 def _canonical_text(col: Column | str) -> Column:
+    """Stripped text with ``DD.MM.YYYY`` and ``YYYY/MM/DD`` rewritten to ``YYYY-MM-DD``.
+
+    Fixed-position string functions only; the layout and digits are checked
+    afterwards by the one ``CANONICAL`` match.
+    """
     t = strip_blank(col)
-    t = F.regexp_replace(t, DOTTED_DATE, "$3-$2-$1")
-    return F.regexp_replace(t, SLASHED_DATE, "$1-$2-$3")
+    ten = F.length(t) == 10
+    dotted = ten & (F.substring(t, 3, 1) == ".") & (F.substring(t, 6, 1) == ".")
+    slashed = ten & (F.substring(t, 5, 1) == "/") & (F.substring(t, 8, 1) == "/")
+    return (
+        F.when(
+            dotted,
+            F.concat(F.substring(t, 7, 4), F.lit("-"), F.substring(t, 4, 2), F.lit("-"), F.substring(t, 1, 2)),
+        )
+        .when(slashed, F.translate(t, "/", "-"))
+        .otherwise(t)
+    )
 
 
 def parse_timestamp(col: Column | str) -> Column:
-    """Parse raw date text by the date rule; unparseable text gives NULL."""
-    t = _canonical_text(col)
+    """Parse raw date text by the date rule; unparseable text gives NULL.
 
-    def part(pos: int, n: int) -> Column:
-        return F.substring(t, pos, n).try_cast("int")
-
-    zero = F.lit(0)
-    local = F.try_make_timestamp_ntz(
-        part(1, 4),
-        part(6, 2),
-        part(9, 2),
-        F.coalesce(part(12, 2), zero),
-        F.coalesce(part(15, 2), zero),
-        F.coalesce(part(18, 2), zero),
-    )
+    The local date and time go through Spark's own string to
+    ``timestamp_ntz`` cast, which rejects impossible calendar days; the
+    ``CANONICAL`` match beforehand admits only the layouts of the rule.
+    """
+    t = _canonical_text(col)
+    local = F.substring(t, 1, 19).try_cast("timestamp_ntz")
     offset_minutes = F.when(
         F.length(t) == 25,
-        (part(21, 2) * 60 + part(24, 2))
+        (F.substring(t, 21, 2).try_cast("int") * 60 + F.substring(t, 24, 2).try_cast("int"))
         * F.when(F.substring(t, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1)),
-    ).otherwise(zero)
+    ).otherwise(F.lit(0))
     return F.when(t.rlike(CANONICAL), F.timestamp_add("MINUTE", -offset_minutes, local))
 
 

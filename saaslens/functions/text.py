@@ -19,12 +19,22 @@ BLANK_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 SURROUNDING_BLANKS = rf"^{BLANK_CLASS}+|{BLANK_CLASS}+$"
+# The same characters, listed for a character-set trim (no regular expression).
+BLANK_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_blank(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; inner blanks stay."""
+    """Remove leading and trailing Unicode white space; inner blanks stay.
+
+    A character-set trim: it costs a scan of the ends of the value, not a
+    regular-expression match.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c.cast("string"), SURROUNDING_BLANKS, "")
+    return F.trim(c.cast("string"), F.lit(BLANK_CHARS))
 
 
 def fill_missing_value(col: Column | str, value: str = "unknown") -> Column:
