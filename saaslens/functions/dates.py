@@ -40,13 +40,12 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
-def _canonical_text(col: Column | str) -> Column:
+def _canonical(t: Column) -> Column:
     """Stripped text with ``DD.MM.YYYY`` and ``YYYY/MM/DD`` rewritten to ``YYYY-MM-DD``.
 
     Fixed-position string functions only; the layout and digits are checked
     afterwards by the one ``CANONICAL`` match.
     """
-    t = strip_blank(col)
     ten = F.length(t) == 10
     dotted = ten & (F.substring(t, 3, 1) == ".") & (F.substring(t, 6, 1) == ".")
     slashed = ten & (F.substring(t, 5, 1) == "/") & (F.substring(t, 8, 1) == "/")
@@ -60,14 +59,7 @@ def _canonical_text(col: Column | str) -> Column:
     )
 
 
-def parse_timestamp(col: Column | str) -> Column:
-    """Parse raw date text by the date rule; unparseable text gives NULL.
-
-    The local date and time go through Spark's own string to
-    ``timestamp_ntz`` cast, which rejects impossible calendar days; the
-    ``CANONICAL`` match beforehand admits only the layouts of the rule.
-    """
-    t = _canonical_text(col)
+def _from_canonical(t: Column) -> Column:
     local = F.substring(t, 1, 19).try_cast("timestamp_ntz")
     offset_minutes = F.when(
         F.length(t) == 25,
@@ -77,6 +69,24 @@ def parse_timestamp(col: Column | str) -> Column:
     return F.when(t.rlike(CANONICAL), F.timestamp_add("MINUTE", -offset_minutes, local))
 
 
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and apply ``body`` to it (a one-element array lambda)."""
+    return F.transform(F.array(value), body)[0]
+
+
+def parse_timestamp(col: Column | str) -> Column:
+    """Parse raw date text by the date rule; unparseable text gives NULL.
+
+    The local date and time go through Spark's own string to
+    ``timestamp_ntz`` cast, which rejects impossible calendar days; the
+    ``CANONICAL`` match beforehand admits only the layouts of the rule.  The
+    stripped and the canonical text are each bound once, so the expression
+    stays small wherever Catalyst copies it (into pushed-down filters, for
+    instance) and no sub-step runs more than once per value.
+    """
+    return _bind(strip_blank(col), lambda s: _bind(_canonical(s), _from_canonical))
+
+
 def utc_wallclock(col: Column | str) -> Column:
     """An instant (``TIMESTAMP``) as its UTC wall-clock ``TIMESTAMP_NTZ``.
 

@@ -97,7 +97,7 @@ class Warehouse:
 
     @cached_property
     def user_days(self) -> DataFrame:
-        return marts.user_days(self.fact_activity)
+        return marts.user_days(self.stg_events)
 
     @cached_property
     def payers(self) -> DataFrame:
