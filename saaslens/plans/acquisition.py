@@ -93,8 +93,12 @@ def region_summary(user_dim: DataFrame, payer_ids: DataFrame) -> DataFrame:
         .groupBy("region")
         .agg(F.count(F.lit(1)).alias("signups"), F.count_if(F.col("is_payer")).alias("payers"))
     )
-    w = Window.orderBy(F.col("signups").desc())  # one row per region
-    return per_region.withColumn("signup_rank", F.rank().over(w).cast("int"))
+    # rank = 1 + number of regions with more signups, taken from the histogram
+    # of signup counts (few distinct values), not a global sort of all regions
+    hist = per_region.groupBy("signups").agg(F.count(F.lit(1)).alias("n"))
+    above = Window.orderBy(F.col("signups").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hist.select("signups", (1 + F.coalesce(F.sum("n").over(above), F.lit(0))).cast("int").alias("signup_rank"))
+    return per_region.join(ranks, "signups").select("region", "signups", "payers", "signup_rank")
 
 
 def _channel_revenue(user_dim: DataFrame, invoice_fact: DataFrame) -> DataFrame:

@@ -62,14 +62,9 @@ def build_marts(
     period: Period = BUSINESS_PERIOD,
 ) -> DataFrame:
     """Build, write and verify the six mart tables from written staged tables."""
-    stg = {name: scan_table(spark, staged, name) for name in staging.STAGING_OUTPUTS}
-    wh = Warehouse(spark, period=period)
-    wh.stg_users = stg["stg_users"]
-    wh.stg_sessions = stg["stg_sessions"]
-    wh.stg_subscriptions = stg["stg_subscriptions"]
-    wh.stg_invoices = stg["stg_invoices"]
-    wh.stg_events = stg["stg_events"]
-    wh._tables["plans"] = plans
+    wh = Warehouse(spark, tables={"plans": plans}, period=period)
+    for name in staging.STAGING_OUTPUTS:
+        wh.__dict__[name] = scan_table(spark, staged, name)
     tables = wh.marts()
     tables["fact_activity"] = tables["fact_activity"].withColumn(
         "activity_month", month_start(F.col("activity_date"))

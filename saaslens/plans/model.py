@@ -39,6 +39,30 @@ class Warehouse:
         self._tables = dict(tables or {})
         self.period = period
 
+    @classmethod
+    def from_written(
+        cls,
+        spark: SparkSession,
+        source: Namespace | str,
+        staged: Namespace | str,
+        marts_at: Namespace | str | None = None,
+        period: Period = BUSINESS_PERIOD,
+    ) -> "Warehouse":
+        """A warehouse over tables already written by the staging and mart jobs.
+
+        Metrics then read typed, deduplicated tables (and month-partitioned
+        facts, so month filters prune files) instead of parsing raw text again.
+        Raw tables not staged (plans, channel spend) still come from ``source``.
+        """
+        wh = cls(spark, source, period=period)
+        for name in staging.STAGING_OUTPUTS:
+            wh.__dict__[name] = scan_table(spark, staged, name)
+        if marts_at is not None:
+            for name in ("dim_user", "dim_plan", "fact_subscription", "fact_invoice", "fact_activity"):
+                df = scan_table(spark, marts_at, name)
+                wh.__dict__[name] = df.drop("activity_month") if name == "fact_activity" else df
+        return wh
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._tables:
             if self.source is None:

@@ -111,3 +111,20 @@ def test_staging_is_idempotent_and_marts_have_unique_grains(spark, sf001, scratc
     marts = os.path.join(scratch_dir, "marts")
     assert any(p.startswith("invoice_month=") for p in os.listdir(os.path.join(marts, "fact_invoice.parquet")))
     assert any(p.startswith("activity_month=") for p in os.listdir(os.path.join(marts, "fact_activity.parquet")))
+
+
+def test_metrics_from_written_star_schema_match_raw(spark, sf001, scratch_dir):
+    from saaslens import queries as q
+    from saaslens.plans import revenue
+    from saaslens.plans.model import Warehouse
+
+    staged = os.path.join(scratch_dir, "staged")
+    marts = os.path.join(scratch_dir, "marts")
+    jobs.staging_run(spark, sf001, staged).collect()
+    jobs.build_marts(spark, staged, scan_table(spark, sf001, "plans"), marts).collect()
+    wh = Warehouse.from_written(spark, sf001, staged, marts)
+    assert rows_of_spark(revenue.mrr_monthly(wh.fact_invoice, wh.period)) == rows_of_spark(q.mrr_monthly(spark, sf001))
+    from saaslens.plans import acquisition
+
+    got = acquisition.conversion_by_channel(wh.dim_user, wh.payers)
+    assert rows_of_spark(got) == rows_of_spark(q.conversion_by_channel(spark, sf001))
