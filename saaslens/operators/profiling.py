@@ -151,15 +151,10 @@ def first_values(
     """
     # A top-n keeps n rows per task before a single merge; the row number
     # then runs over at most n rows.
-    rank = "__position"
+    keys = [F.col(f"__o{i}").asc_nulls_first() for i in range(len(order))]
     top = df.select(*columns, *[o.alias(f"__o{i}") for i, o in enumerate(_sort_keys(order))])
-    top = top.orderBy(*[F.col(f"__o{i}").asc_nulls_first() for i in range(len(order))]).limit(n)
-    numbered = top.withColumn(
-        rank,
-        F.row_number().over(
-            Window.orderBy(*[F.col(f"__o{i}").asc_nulls_first() for i in range(len(order))])
-        ),
-    ).withColumn("position", F.col(rank))
+    top = top.orderBy(*keys).limit(n)
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*keys)))
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     return _union(
         [

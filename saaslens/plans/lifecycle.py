@@ -19,10 +19,6 @@ from saaslens.operators.joins import join_groups
 from saaslens.plans.marts import with_marts
 from saaslens.plans.sql_rules import ratio_sql
 
-# A subscription without a churn date is treated as live up to this bound in
-# the overlap audit: the day after the reporting period.
-
-
 def _endpoints(df: DataFrame, groups, opens, closes) -> DataFrame:
     """(groups, at, delta) rows: +1 at ``opens``, -1 at ``closes`` when not NULL."""
     return df.select(

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from saaslens.functions import ratio
 from saaslens.operators.calendar import Period
+from saaslens.operators.cleaning import first_by
 from saaslens.operators.joins import join_groups
 from saaslens.plans.marts import with_marts
 from saaslens.plans.sql_rules import ratio_sql
@@ -93,8 +94,6 @@ def retention_curve(
 
 def first_subscriptions(subscription_fact: DataFrame) -> DataFrame:
     """Each user's first subscription: earliest start_date (NULL last), then smallest id."""
-    from saaslens.operators.cleaning import first_by
-
     return first_by(
         subscription_fact.where(F.col("user_id").isNotNull()),
         ["user_id"],
@@ -233,34 +232,37 @@ def feature_lift_significance(lift: DataFrame) -> DataFrame:
     )
 
 
-def _retention_sql(users: str, groups: str, days: str, period: Period) -> str:
-    gsel = f"{groups}, " if groups else ""
-    gby = f"{groups}, " if groups else ""
+def _retention_sql(users: str, groups: list[str], days: str, period: Period) -> str:
+    """Eligible and retained users per group and N, as SQL over ``users`` and ``user_days``."""
+    e_groups = "".join(f"e.{g}, " for g in groups)
+    u_groups = "".join(f"u.{g}, " for g in groups)
+    match = "".join(f" AND r.{g} IS NOT DISTINCT FROM e.{g}" for g in groups)
+    first, last = period.first_day, period.last_day
     return f"""
-SELECT {gsel}e.day_n, e.eligible_users, coalesce(r.retained_users, 0) AS retained_users,
+SELECT {e_groups}e.day_n, e.eligible_users, coalesce(r.retained_users, 0) AS retained_users,
        {ratio_sql('coalesce(r.retained_users, 0)', 'e.eligible_users')} AS retention_rate
 FROM (
-  SELECT {gby}d.day_n, sum(CASE WHEN u.signup_date + d.day_n BETWEEN DATE '{period.first_day}' AND DATE '{period.last_day}' THEN 1 ELSE 0 END) AS eligible_users
+  SELECT {u_groups}d.day_n,
+         sum(CASE WHEN u.signup_date + d.day_n BETWEEN DATE '{first}' AND DATE '{last}' THEN 1 ELSE 0 END) AS eligible_users
   FROM ({users}) u, (SELECT CAST(unnest({days}) AS INTEGER) AS day_n) d GROUP BY ALL) e
 LEFT JOIN (
-  SELECT {gby}(a.activity_date - u.signup_date) AS day_n, count(*) AS retained_users
+  SELECT {u_groups}(a.activity_date - u.signup_date) AS day_n, count(*) AS retained_users
   FROM ({users}) u JOIN user_days a USING (user_id)
-  WHERE a.activity_date BETWEEN DATE '{period.first_day}' AND DATE '{period.last_day}'
+  WHERE a.activity_date BETWEEN DATE '{first}' AND DATE '{last}'
     AND (a.activity_date - u.signup_date) IN (SELECT CAST(unnest({days}) AS INTEGER))
   GROUP BY ALL) r
-ON r.day_n = e.day_n {''.join(f" AND r.{g.strip()} IS NOT DISTINCT FROM e.{g.strip()}" for g in groups.split(',') if g.strip())}
+ON r.day_n = e.day_n{match}
 """
 
 
 def cohort_retention_sql(period: Period) -> str:
     users = "SELECT user_id, signup_date, cohort_week FROM dim_user WHERE signup_date IS NOT NULL"
-    return with_marts(_retention_sql(users, "cohort_week", "[1, 7, 30]", period).replace(
-        "SELECT cohort_week, e.day_n", "SELECT e.cohort_week, e.day_n"))
+    return with_marts(_retention_sql(users, ["cohort_week"], "[1, 7, 30]", period))
 
 
 def retention_curve_sql(period: Period) -> str:
     users = "SELECT user_id, signup_date FROM dim_user WHERE signup_date IS NOT NULL"
-    body = _retention_sql(users, "", "range(0, 61)", period)
+    body = _retention_sql(users, [], "range(0, 61)", period)
     return with_marts(f"""
 SELECT *, avg(retention_rate) OVER (ORDER BY day_n ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rate_7pt_mean
 FROM ({body})

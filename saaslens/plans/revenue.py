@@ -351,3 +351,34 @@ SELECT s.month_start, CAST(coalesce(sum(f.revenue), 0) AS DECIMAL(18,2)) AS reve
 FROM {_month_spine_sql(period)} s LEFT JOIN fact_invoice f ON f.invoice_month = s.month_start
 GROUP BY s.month_start
 """)
+
+
+def mrr_by_channel(invoice_fact: DataFrame, user_dim: DataFrame, period: Period) -> DataFrame:
+    """Monthly recurring revenue per first-touch acquisition channel.
+
+    Terms are summed per (user, month) first, so the join to the user
+    dimension meets one row per user and month.  Every channel of the user
+    dimension gets every month of the period (0.00 when none); invoices
+    without a known user are in no row, so channels sum to at most the
+    month's MRR.
+    """
+    per_user = (
+        mrr_terms(invoice_fact, period)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "month_start")
+        .agg(F.sum("term").alias("mrr"))
+    )
+    totals = (
+        per_user.join(user_dim.select("user_id", "channel"), "user_id")
+        .groupBy("channel", "month_start")
+        .agg(F.sum("mrr").alias("mrr"))
+    )
+    grid = user_dim.select("channel").distinct().select(
+        "channel",
+        F.explode(
+            F.sequence(F.lit(period.first_month), F.lit(period.last_month), F.expr("INTERVAL 1 MONTH"))
+        ).alias("month_start"),
+    )
+    return grid.join(totals, ["channel", "month_start"], "left").select(
+        "month_start", "channel", F.coalesce("mrr", _zero()).cast(MONEY).alias("mrr")
+    )

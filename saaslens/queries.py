@@ -581,3 +581,9 @@ def streaming_event_counts(spark, source) -> DataFrame:
     where = _stream_run(spark, "event-counts-stream")
     events.run_until_caught_up(events.event_counts_stream(spark, _event_log(source), where))
     return events.event_counts_result(spark, where.sink)
+
+
+def mrr_by_channel(spark, source) -> DataFrame:
+    """Monthly recurring revenue per first-touch acquisition channel."""
+    wh = warehouse(spark, source)
+    return revenue.mrr_by_channel(wh.fact_invoice, wh.dim_user, wh.period)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saaslens.sources.contracts import RAW_TABLES
-from saaslens.sources.tables import Namespace, TablesUnavailable, write_table
+from saaslens.sources.tables import Namespace, TablesUnavailable, scan_table, write_table
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _QUOTED_EMPTY = "\u0000"
@@ -81,8 +81,6 @@ def ingest_csv_tables(
     landed table replaces the previous one.  Returns the landed tables as
     read back from ``target``.
     """
-    from saaslens.sources.tables import scan_table
-
     failures: dict[str, str] = {}
     landed: dict[str, DataFrame] = {}
     for name in names:

@@ -319,3 +319,18 @@ def test_time_bounds_of_curve_fit(spark, odd):
         for a in np.linspace(-1, 1, 41)
     )
     assert got <= best * (1 + 1e-9)
+
+
+def test_mrr_by_channel(spark, odd, wh, frames):
+    from saaslens.plans.revenue import mrr_terms
+
+    got = q.mrr_by_channel(spark, odd).toPandas()
+    channels = frames["users"].channel.nunique()
+    assert len(got) == 12 * channels
+    terms = mrr_terms(wh.fact_invoice, P).toPandas().merge(frames["users"][["user_id", "channel"]], on="user_id")
+    want = terms.groupby(["channel", "month_start"]).term.sum()
+    for row in got.itertuples():
+        assert row.mrr == want.get((row.channel, row.month_start), 0)
+    total = q.mrr_monthly(spark, odd).toPandas().set_index("month_start").mrr
+    for m, v in got.groupby("month_start").mrr.sum().items():
+        assert v <= total[m]
