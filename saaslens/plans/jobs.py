@@ -21,7 +21,7 @@ from saaslens.operators.calendar import Period, month_start
 from saaslens.plans import marts, staging
 from saaslens.plans.model import BUSINESS_PERIOD, Warehouse
 from saaslens.sources.contracts import STAGING_INPUTS, check_contracts
-from saaslens.sources.tables import Namespace, load_tables, scan_table, write_table, write_tables
+from saaslens.sources.tables import Namespace, load_tables, scan_table, write_tables
 
 MART_PARTITIONS = {"fact_invoice": ["invoice_month"], "fact_activity": ["activity_month"]}
 
@@ -104,13 +104,3 @@ def publish(tables: Mapping[str, DataFrame], target: Namespace | str) -> None:
     """Replace each table in ``target``; one error names every failed write."""
     write_tables(tables, target)
 
-
-__all__ = [
-    "run_staging",
-    "staging_run",
-    "build_marts",
-    "marts_build",
-    "publish",
-    "write_table",
-    "GrainViolation",
-]

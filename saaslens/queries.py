@@ -20,6 +20,7 @@ from saaslens.plans.model import BUSINESS_PERIOD, Warehouse
 from saaslens.session import scratch_path
 from saaslens.sources.contracts import STAGING_INPUTS
 from saaslens.sources.tables import Namespace, load_tables, scan_table, write_table
+from saaslens.streaming import events
 
 RAW = STAGING_INPUTS
 
@@ -533,24 +534,18 @@ def kpi_consistency_checks(spark, source) -> DataFrame:
 
 # -- streaming -----------------------------------------------------------------------
 
-def _stream_run(spark, purpose: str):
-    from saaslens.streaming.events import StreamLocations
-
+def _stream_run(spark, purpose: str) -> events.StreamLocations:
     root = scratch_path(spark, purpose)
-    return StreamLocations(sink=f"{root}/sink", checkpoint=f"{root}/checkpoint")
-
+    return events.StreamLocations(sink=f"{root}/sink", checkpoint=f"{root}/checkpoint")
 
-def _event_log(source):
-    from saaslens.streaming.events import EventLog
 
+def _event_log(source) -> events.EventLog:
     root = source.root if isinstance(source, Namespace) else str(source)
-    return EventLog(root, "app_events.parquet")
+    return events.EventLog(root, "app_events.parquet")
 
 
 def stg_events_stream(spark, source) -> DataFrame:
     """Stage the event log as a stream into an append-only table; the table as written."""
-    from saaslens.streaming import events
-
     where = _stream_run(spark, "stg-events-stream")
     events.run_until_caught_up(events.stage_events_stream(spark, _event_log(source), where))
     return spark.read.parquet(where.sink)
@@ -558,8 +553,6 @@ def stg_events_stream(spark, source) -> DataFrame:
 
 def stream_dedup_events(spark, source) -> DataFrame:
     """Each event once, from the event stream; the delivered rows."""
-    from saaslens.streaming import events
-
     where = _stream_run(spark, "dedup-events-stream")
     events.run_until_caught_up(events.dedup_events_stream(spark, _event_log(source), where))
     return spark.read.parquet(where.sink).select(*events.EVENT_COLUMNS)
@@ -567,8 +560,6 @@ def stream_dedup_events(spark, source) -> DataFrame:
 
 def streaming_daily_active_users(spark, source) -> DataFrame:
     """Daily active users from the event stream, ignoring events later than three days."""
-    from saaslens.streaming import events
-
     where = _stream_run(spark, "dau-stream")
     events.run_until_caught_up(events.daily_active_users_stream(spark, _event_log(source), where))
     return events.daily_active_users_result(spark, where.sink)
@@ -576,8 +567,6 @@ def streaming_daily_active_users(spark, source) -> DataFrame:
 
 def streaming_event_counts(spark, source) -> DataFrame:
     """Hourly event counts per event name from the event stream, two hours of lateness."""
-    from saaslens.streaming import events
-
     where = _stream_run(spark, "event-counts-stream")
     events.run_until_caught_up(events.event_counts_stream(spark, _event_log(source), where))
     return events.event_counts_result(spark, where.sink)

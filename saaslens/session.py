@@ -32,13 +32,26 @@ def builder(master: str | None = None, app_name: str = "saaslens"):
     return b.config("spark.ui.enabled", "false")
 
 
+class CheckpointDirUnset(RuntimeError):
+    """A cluster session without ``spark.checkpoint.dir``: no shared folder to write to."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new one if unset."""
+    """The shared checkpoint folder of the session.
+
+    Read from the session (``spark.checkpoint.dir`` or a directory set on the
+    context).  Only a local-mode session without one gets a new folder of its
+    own; on a cluster a machine-local folder would be invisible to the
+    executors, so the setting is required there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise CheckpointDirUnset("set spark.checkpoint.dir to a folder shared by all executors")
         current = tempfile.mkdtemp(prefix="saaslens-checkpoints-")
-    sc.setCheckpointDir(current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current
 
 

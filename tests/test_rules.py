@@ -10,6 +10,9 @@ from saaslens.functions import amount_text_class, normalize_label, parse_amount,
 
 T = dt.datetime
 
+# Raw values below are made up for the test: each spelling the exports use,
+# plus impossible days, junk and padding.
+
 DATE_CASES = [
     ("2025-01-06", T(2025, 1, 6)),
     ("  2025-01-06\t", T(2025, 1, 6)),
