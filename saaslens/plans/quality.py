@@ -104,21 +104,16 @@ def _edge_report(tables: Mapping[str, DataFrame], fk: ForeignKey) -> DataFrame:
         .agg(F.count_if(F.col("n") > 1).alias("duplicate_parent_keys"))
     )
     orphans = orphan_rows(child, fk.child_column, parent, fk.parent_column)
-    # Three one-row summaries side by side.
-    return (
-        basics.withColumn("__j", F.lit(1))
-        .join(orphans.withColumn("__j", F.lit(1)), "__j")
-        .join(dup_parents.withColumn("__j", F.lit(1)), "__j")
-        .select(
-            F.lit(fk.child_table).alias("child_table"),
-            F.lit(fk.child_column).alias("child_column"),
-            F.lit(fk.parent_table).alias("parent_table"),
-            F.lit(fk.parent_column).alias("parent_column"),
-            F.col("child_rows").cast("bigint"),
-            F.col("null_keys").cast("bigint"),
-            "orphan_rows",
-            F.col("duplicate_parent_keys").cast("bigint"),
-        )
+    # Three one-row summaries side by side (the other two as scalar subqueries).
+    return basics.select(
+        F.lit(fk.child_table).alias("child_table"),
+        F.lit(fk.child_column).alias("child_column"),
+        F.lit(fk.parent_table).alias("parent_table"),
+        F.lit(fk.parent_column).alias("parent_column"),
+        F.col("child_rows").cast("bigint"),
+        F.col("null_keys").cast("bigint"),
+        orphans.select("orphan_rows").scalar().alias("orphan_rows"),
+        dup_parents.select(F.col("duplicate_parent_keys").cast("bigint")).scalar().alias("duplicate_parent_keys"),
     )
 
 
