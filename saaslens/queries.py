@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from saaslens.operators import cleaning, eda, profiling
 from saaslens.plans import acquisition, activity, curve_fit, jobs, lifecycle, quality, reporting, retention, revenue
+from saaslens.plans import sql_rules as _sql
 from saaslens.plans.model import BUSINESS_PERIOD, Warehouse
 from saaslens.session import scratch_path
 from saaslens.sources.contracts import STAGING_INPUTS
@@ -576,3 +577,40 @@ def mrr_by_channel(spark, source) -> DataFrame:
     """Monthly recurring revenue per first-touch acquisition channel."""
     wh = warehouse(spark, source)
     return revenue.mrr_by_channel(wh.fact_invoice, wh.dim_user, wh.period)
+
+
+# -- SQL statements of the simple jobs, used by tests ----------------------------
+
+SCAN_APP_EVENTS_SQL = "SELECT * FROM app_events"
+
+COERCE_EVENT_TIMESTAMPS_SQL = (
+    f"SELECT event_id, received_at, event_date, {_sql.timestamp_sql('event_date')} AS event_ts FROM app_events"
+)
+
+COERCE_INVOICE_AMOUNTS_SQL = f"SELECT invoice_id, amount, {_sql.amount_sql('amount')} AS amount_value FROM invoices"
+
+FILL_MISSING_STATUSES_SQL = (
+    "SELECT subscription_id, user_id, plan_id, start_date, end_date, coalesce(status, 'unknown') AS status "
+    "FROM subscriptions"
+)
+
+NORMALIZE_EVENT_NAMES_SQL = (
+    f"SELECT event_id, user_id, event_date, {_sql.label_sql('event_name')} AS event_name, received_at FROM app_events"
+)
+
+DEDUP_SESSIONS_SQL = """
+SELECT session_id, user_id, session_date, utm_source, utm_medium, utm_campaign, _seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY _seq) AS rn FROM sessions) WHERE rn = 1
+"""
+
+TABLE_SHAPE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE {t})) AS column_count FROM {t}"
+    for t in RAW
+)
+
+NEGATIVE_AMOUNTS_SQL = f"SELECT count(*) AS negative_count FROM invoices WHERE {_sql.amount_sql('amount')} < 0"
+
+DISTINCT_STATUSES_SQL = "SELECT DISTINCT status FROM subscriptions"
+
+PREVIEW_EVENTS_SQL = "SELECT * FROM app_events ORDER BY received_at, event_id LIMIT 5"

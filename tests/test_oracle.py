@@ -50,6 +50,16 @@ CASES = {
     "rolling_active_users": (q.rolling_active_users, activity.rolling_active_users_sql(P)),
     "activity_streaks": (q.activity_streaks, activity.activity_streaks_sql()),
     "late_arrival_profile": (q.late_arrival_profile, activity.late_arrival_profile_sql()),
+    "scan_table": (q.scan_app_events, q.SCAN_APP_EVENTS_SQL),
+    "coerce_timestamp": (q.coerce_event_timestamps, q.COERCE_EVENT_TIMESTAMPS_SQL),
+    "coerce_numeric": (q.coerce_invoice_amounts, q.COERCE_INVOICE_AMOUNTS_SQL),
+    "fill_missing": (q.fill_missing_statuses, q.FILL_MISSING_STATUSES_SQL),
+    "normalize_label": (q.normalize_event_names, q.NORMALIZE_EVENT_NAMES_SQL),
+    "dedup_by_key": (q.dedup_sessions, q.DEDUP_SESSIONS_SQL),
+    "table_shape": (q.table_shape, q.TABLE_SHAPE_SQL),
+    "negative_count": (q.negative_amounts, q.NEGATIVE_AMOUNTS_SQL),
+    "distinct_values": (q.distinct_statuses, q.DISTINCT_STATUSES_SQL),
+    "preview": (q.preview_events, q.PREVIEW_EVENTS_SQL),
 }
 
 
