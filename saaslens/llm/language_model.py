@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saaslens.llm.storage import stored
-from saaslens.llm.words import mix, slices, split_words
+from saaslens.llm.words import BLOCK, mix, slices, split_words
 
 _END = np.uint64(0x5EED0F7E47E4D000)
 _PAIR = np.uint64(0x9FB21C651E98DF25)
@@ -60,13 +60,13 @@ def count_runs(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = [tokens(rows.column("text"))[:2] for rows in slices(batch)]
-            for length, keys in enumerate(zip(*seen, strict=True), 1):
-                key, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(key), length, dtype=np.int8)), pa.array(key.view(np.int64)), pa.array(n)],
-                    names=["length", "key", "n"],
-                )
+            for rows in slices(batch, size=8 * BLOCK):
+                for length, keys in enumerate(tokens(rows.column("text"))[:2], 1):
+                    key, n = np.unique(keys, return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(key), length, dtype=np.int8)), pa.array(key.view(np.int64)), pa.array(n)],
+                        names=["length", "key", "n"],
+                    )
 
     counted = docs.select("text").mapInArrow(run, "length tinyint, key long, n long")
     return counted.groupBy("length", "key").agg(F.sum("n").alias("n")).filter("length = 1 OR n > 1")
