@@ -19,22 +19,25 @@ def _tied(links: DataFrame, own: str) -> DataFrame:
     return links.join(least, links["u"] == least[own])
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every u has one v, and no v is itself tied to another node."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("ties"), F.lit(0).alias("holds")).union(
+        links.select("v", F.lit(0), F.lit(1))
+    )
+    per_node = ends.groupBy("node").agg(F.sum("ties").alias("ties"), F.max("holds").alias("holds"))
+    return per_node.filter("ties + holds > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, label) for every node of the links (a, b); the label is the smallest node it reaches."""
     current = stored(
         links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links"
     )
-    state = None
-    while True:
-        seen = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if seen == state or not seen[0]:
-            return current.select(F.col("u").alias("node"), F.col("v").alias("label")).union(
-                current.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct()
-            )
-        state = seen
+    while not _is_settled(current):
         both = current.union(current.select("v", "u"))
         larger = _tied(both, "own").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         smaller = _tied(larger, "own").select(
             F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct(F.col("u"), F.col("m").alias("v")))).alias("e")
         )
         current = stored(smaller.select("e.u", "e.v").filter("u != v").distinct(), "links")
+    return current.select(F.col("u").alias("node"), F.col("v").alias("label")).union(current.select("v", "v").distinct())
