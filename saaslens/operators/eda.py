@@ -98,7 +98,7 @@ def distribution(
         lo, hi = value_range
         key = F.width_bucket(F.col(col), F.lit(lo), F.lit(hi), F.lit(bins))
     counts = df.groupBy(key.alias(col)).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy())  # over the categories only
+    total = df.agg(F.count(F.lit(1))).scalar()  # categories may be many; none of them moves for it
     return counts.withColumn("share", F.col(count_name) / total)
 
 

@@ -181,7 +181,7 @@ def duplicate_count(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) ->
                 (
                     F.count(F.lit(1))
                     - F.count_distinct(k)
-                    - F.max(F.when(k.isNull(), 1).otherwise(0))
+                    - F.coalesce(F.max(F.when(k.isNull(), 1).otherwise(0)), F.lit(0))  # an empty table has no maximum
                 ).alias("duplicate_rows")
             )
             .select(

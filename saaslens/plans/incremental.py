@@ -1,10 +1,10 @@
 """Incremental staging of users: merge newly arrived raw rows into the staged table.
 
-The staged user table is kept as numbered snapshots in one Parquet folder
-partitioned by ``version``.  A merge reads the latest snapshot (partition
-pruning) and the new batch, keeps the first-arrived row per ``user_id``
-(NULL ids are one key) and appends the result as the next snapshot.  The
-commit of a Spark write is atomic per job, so a failed merge leaves the
+The staged user table is kept as numbered snapshots, each in a folder of its
+own, and a small table lists the published ones.  A merge reads the latest
+published snapshot and the new batch, keeps the first-arrived row per
+``user_id`` (NULL ids are one key) and writes the next snapshot.  It is
+published only once it is complete, so a merge that dies halfway leaves the
 previous snapshot current, and merging the same batch twice yields the same
 rows.  Only the staged table (one row per user), never the raw history, is
 reread.
@@ -17,19 +17,17 @@ from pyspark.sql import functions as F
 
 from saaslens.functions import parse_timestamp
 from saaslens.operators.cleaning import dedup_by_key
+from saaslens.sources.tables import read_existing
 
 STATE_COLUMNS = ("user_id", "signup_date", "region", "_seq")
 
 
 def _latest(spark: SparkSession, store: str) -> tuple[DataFrame | None, int]:
-    try:
-        snapshots = spark.read.parquet(store)
-    except Exception:  # no snapshot written yet
-        return None, 0
-    version = snapshots.agg(F.max("version")).first()[0]
+    published = read_existing(spark, f"{store}/published")
+    version = published.agg(F.max("version")).first()[0] if published else None
     if version is None:
         return None, 0
-    return snapshots.where(F.col("version") == version).drop("version"), int(version)
+    return spark.read.parquet(f"{store}/snapshots/{version}"), int(version)
 
 
 def merge_user_batch(spark: SparkSession, store: str, batch: DataFrame) -> int:
@@ -40,7 +38,8 @@ def merge_user_batch(spark: SparkSession, store: str, batch: DataFrame) -> int:
     current, version = _latest(spark, store)
     merged = parsed if current is None else current.select(*STATE_COLUMNS).unionByName(parsed)
     result = dedup_by_key(merged, ["user_id"], ["_seq"])
-    result.withColumn("version", F.lit(version + 1)).write.mode("append").partitionBy("version").parquet(store)
+    result.write.mode("overwrite").parquet(f"{store}/snapshots/{version + 1}")
+    spark.range(version + 1, version + 2, 1, 1).toDF("version").write.mode("append").parquet(f"{store}/published")
     return version + 1
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from saaslens.operators.calendar import Period, month_start
 from saaslens.plans import marts, staging
 from saaslens.plans.model import BUSINESS_PERIOD, Warehouse
-from saaslens.sources.contracts import STAGING_INPUTS, check_contracts
-from saaslens.sources.tables import Namespace, load_tables, scan_table, write_tables
+from saaslens.sources.contracts import RAW_TABLES, STAGING_INPUTS, check_contracts
+from saaslens.sources.tables import Namespace, TablesUnavailable, load_tables, open_tables, scan_table, write_tables
 
 MART_PARTITIONS = {"fact_invoice": ["invoice_month"], "fact_activity": ["activity_month"]}
 
@@ -41,8 +41,16 @@ def run_staging(raw: Mapping[str, DataFrame], target: Namespace | str) -> DataFr
 
 
 def staging_run(spark: SparkSession, source: Namespace | str, target: Namespace | str) -> DataFrame:
-    """Load the six raw tables (one error for all unreadable ones) and run staging."""
-    return run_staging(load_tables(spark, source, STAGING_INPUTS), target)
+    """Load the six raw tables and run staging.
+
+    One error names every table that cannot be read and every missing column.
+    """
+    raw, failures = open_tables(spark, source, STAGING_INPUTS)
+    for name, df in raw.items():
+        failures |= {f"{name}.{c}": "missing column" for c in RAW_TABLES[name].missing_columns(df)}
+    if failures:
+        raise TablesUnavailable(failures)
+    return run_staging(raw, target)
 
 
 def repeated_keys(df: DataFrame, keys) -> DataFrame:
@@ -98,9 +106,3 @@ def marts_build(
     staging_run(spark, source, staged).collect()
     plans = load_tables(spark, source, ["plans"])["plans"]
     return build_marts(spark, staged, plans, target, period)
-
-
-def publish(tables: Mapping[str, DataFrame], target: Namespace | str) -> None:
-    """Replace each table in ``target``; one error names every failed write."""
-    write_tables(tables, target)
-

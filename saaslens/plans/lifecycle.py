@@ -214,26 +214,20 @@ def invoice_period_audit(invoice_fact: DataFrame) -> DataFrame:
         & F.col("period_end").isNotNull()
     )
     reversed_ = F.col("period_end") < F.col("period_start")
-    w = Window.partitionBy("subscription_id").orderBy("period_start", "invoice_id")
-    ordered = rows.where(~reversed_).withColumn("prev_end", F.lag("period_end").over(w))
-    steps = ordered.groupBy("subscription_id").agg(
-        F.count_if(F.col("period_start") > F.date_add("prev_end", 1)).alias("gaps"),
-        F.count_if(F.col("period_start") <= F.col("prev_end")).alias("overlaps"),
-    )
-    counts = rows.groupBy("subscription_id").agg(
-        F.count(F.lit(1)).alias("invoice_rows"), F.count_if(reversed_).alias("reversed_periods")
-    )
-    return (
-        counts.join(steps, "subscription_id", "left")
-        .select(
-            "subscription_id",
-            F.col("invoice_rows").cast("bigint"),
-            F.col("reversed_periods").cast("bigint"),
-            F.coalesce("gaps", F.lit(0)).cast("bigint").alias("gaps"),
-            F.coalesce("overlaps", F.lit(0)).cast("bigint").alias("overlaps"),
+    in_order = Window.partitionBy("subscription_id", "is_reversed").orderBy("period_start", "invoice_id")
+    prev_end = F.when(~F.col("is_reversed"), F.lag("period_end").over(in_order))
+    counts = (
+        rows.withColumn("is_reversed", reversed_)
+        .withColumn("prev_end", prev_end)
+        .groupBy("subscription_id")  # one aggregate, so that rows without an id stay together
+        .agg(
+            F.count(F.lit(1)).alias("invoice_rows"),
+            F.count_if("is_reversed").alias("reversed_periods"),
+            F.count_if(F.col("period_start") > F.date_add("prev_end", 1)).alias("gaps"),
+            F.count_if(F.col("period_start") <= F.col("prev_end")).alias("overlaps"),
         )
-        .where((F.col("reversed_periods") + F.col("gaps") + F.col("overlaps")) > 0)
     )
+    return counts.where((F.col("reversed_periods") + F.col("gaps") + F.col("overlaps")) > 0)
 
 
 def _month_spine_sql(period: Period) -> str:
@@ -305,6 +299,6 @@ c AS (SELECT subscription_id, count(*) AS invoice_rows, count(CASE WHEN period_e
 g AS (SELECT subscription_id, count(CASE WHEN period_start > prev_end + 1 THEN 1 END) AS gaps,
              count(CASE WHEN period_start <= prev_end THEN 1 END) AS overlaps FROM o GROUP BY subscription_id)
 SELECT c.subscription_id, c.invoice_rows, c.reversed_periods, coalesce(g.gaps, 0) AS gaps, coalesce(g.overlaps, 0) AS overlaps
-FROM c LEFT JOIN g USING (subscription_id)
+FROM c LEFT JOIN g ON c.subscription_id IS NOT DISTINCT FROM g.subscription_id
 WHERE c.reversed_periods + coalesce(g.gaps, 0) + coalesce(g.overlaps, 0) > 0
 """)

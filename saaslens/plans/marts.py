@@ -172,9 +172,9 @@ def fact_activity(stg_events: DataFrame) -> DataFrame:
     """Distinct events per (user_id, UTC activity_date, event_name).
 
     Rows without a user or a parsed time are left out; copies and re-sends
-    of an event count once.  The aggregation is partial per map task, so the
-    hot integration account is reduced to a row per day and name before the
-    shuffle.
+    of an event count once.  Counting distinct events shuffles the event ids,
+    spread by user, day, name and id, so the hot integration account fills no
+    single task.
     """
     name = _col_or_null(stg_events, "event_name", "string")
     return (

@@ -50,8 +50,7 @@ class Warehouse:
     ) -> "Warehouse":
         """A warehouse over tables already written by the staging and mart jobs.
 
-        Metrics then read typed, deduplicated tables (and month-partitioned
-        facts, so month filters prune files) instead of parsing raw text again.
+        Metrics then read typed, deduplicated tables instead of parsing raw text again.
         Raw tables not staged (plans, channel spend) still come from ``source``.
         """
         wh = cls(spark, source, period=period)

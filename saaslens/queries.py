@@ -20,7 +20,7 @@ from saaslens.plans import sql_rules as _sql
 from saaslens.plans.model import BUSINESS_PERIOD, Warehouse
 from saaslens.session import scratch_path
 from saaslens.sources.contracts import STAGING_INPUTS
-from saaslens.sources.tables import Namespace, load_tables, scan_table, write_table
+from saaslens.sources.tables import Namespace, as_namespace, load_tables, scan_table, write_table
 from saaslens.streaming import events
 
 RAW = STAGING_INPUTS
@@ -540,36 +540,42 @@ def _stream_run(spark, purpose: str) -> events.StreamLocations:
     return events.StreamLocations(sink=f"{root}/sink", checkpoint=f"{root}/checkpoint")
 
 
-def _event_log(source) -> events.EventLog:
-    root = source.root if isinstance(source, Namespace) else str(source)
-    return events.EventLog(root, "app_events.parquet")
+def _event_log(spark, source) -> events.EventLog:
+    """The event table as a log: one file, or a folder of files as Spark writes it."""
+    table = as_namespace(source)
+    if table.root is None:
+        raise ValueError("streams read files; give the folder of the tables, not a database")
+    files = scan_table(spark, table, "app_events").inputFiles()
+    if len(files) == 1 and files[0].endswith("/app_events.parquet"):
+        return events.EventLog(table.root, "app_events.parquet")  # streams watch folders, not files
+    return events.EventLog(table.path("app_events"), "*.parquet")
 
 
 def stg_events_stream(spark, source) -> DataFrame:
     """Stage the event log as a stream into an append-only table; the table as written."""
     where = _stream_run(spark, "stg-events-stream")
-    events.run_until_caught_up(events.stage_events_stream(spark, _event_log(source), where))
+    events.run_until_caught_up(events.stage_events_stream(spark, _event_log(spark, source), where))
     return spark.read.parquet(where.sink)
 
 
 def stream_dedup_events(spark, source) -> DataFrame:
     """Each event once, from the event stream; the delivered rows."""
     where = _stream_run(spark, "dedup-events-stream")
-    events.run_until_caught_up(events.dedup_events_stream(spark, _event_log(source), where))
+    events.run_until_caught_up(events.dedup_events_stream(spark, _event_log(spark, source), where))
     return spark.read.parquet(where.sink).select(*events.EVENT_COLUMNS)
 
 
 def streaming_daily_active_users(spark, source) -> DataFrame:
     """Daily active users from the event stream, ignoring events later than three days."""
     where = _stream_run(spark, "dau-stream")
-    events.run_until_caught_up(events.daily_active_users_stream(spark, _event_log(source), where))
+    events.run_until_caught_up(events.daily_active_users_stream(spark, _event_log(spark, source), where))
     return events.daily_active_users_result(spark, where.sink)
 
 
 def streaming_event_counts(spark, source) -> DataFrame:
     """Hourly event counts per event name from the event stream, two hours of lateness."""
     where = _stream_run(spark, "event-counts-stream")
-    events.run_until_caught_up(events.event_counts_stream(spark, _event_log(source), where))
+    events.run_until_caught_up(events.event_counts_stream(spark, _event_log(spark, source), where))
     return events.event_counts_result(spark, where.sink)
 
 

@@ -1,4 +1,4 @@
-"""Reading and writing tables: Parquet folders, catalog tables, CSV exports, JDBC."""
+"""Reading and writing tables: Parquet folders, catalog tables, CSV exports."""
 
 from saaslens.sources.contracts import RAW_TABLES, TableContract, check_contracts
 from saaslens.sources.tables import (

@@ -52,10 +52,15 @@ def write_csv(df: DataFrame, root: str, name: str) -> None:
 
 
 def read_csv(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Read ``<root>/<name>.csv`` with the declared ``schema`` (no inference)."""
+    """Read ``<root>/<name>.csv`` with the declared ``schema`` (no inference).
+
+    The header must name the schema's columns in their order; a reordered
+    export fails instead of filling the wrong columns.  Quoted values may hold
+    line breaks, so a file is read by one task: split large exports into files.
+    """
     df = (
         spark.read.schema(schema)
-        .options(**_COMMON, multiLine="true", mode="FAILFAST", emptyValue=_QUOTED_EMPTY)
+        .options(**_COMMON, multiLine="true", mode="FAILFAST", enforceSchema="false", emptyValue=_QUOTED_EMPTY)
         .csv(csv_path(root, name))
     )
     return df.select(

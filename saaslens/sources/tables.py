@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -62,6 +63,19 @@ def scan_table(spark: SparkSession, source: Namespace | str, name: str) -> DataF
     return spark.read.parquet(ns.path(name))
 
 
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data under ``path``, or None if the path does not exist.
+
+    Every other failure is raised: data that cannot be read is not missing.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def load_tables(
     spark: SparkSession, source: Namespace | str, names: Iterable[str]
 ) -> dict[str, DataFrame]:
@@ -70,6 +84,16 @@ def load_tables(
     Each table is resolved (its schema is read) so a missing or unreadable
     table fails here rather than halfway through a job.  No rows are read.
     """
+    tables, failures = open_tables(spark, source, names)
+    if failures:
+        raise TablesUnavailable(failures)
+    return tables
+
+
+def open_tables(
+    spark: SparkSession, source: Namespace | str, names: Iterable[str]
+) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """The tables that can be read, and an error message for each that cannot."""
     tables: dict[str, DataFrame] = {}
     failures: dict[str, str] = {}
     for name in names:
@@ -79,9 +103,7 @@ def load_tables(
             tables[name] = df
         except Exception as exc:  # any reader error counts as unreadable
             failures[name] = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
-    if failures:
-        raise TablesUnavailable(failures)
-    return tables
+    return tables, failures
 
 
 def write_table(
@@ -96,7 +118,10 @@ def write_table(
     successful write.  A missing namespace (folder or database) is created.
     """
     ns = as_namespace(target)
-    writer = df.write.mode("overwrite")
+    # "static": a replace drops old partitions too, whatever the session's overwrite mode is.
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)  # few files a partition, large ones still split
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if ns.database is not None:

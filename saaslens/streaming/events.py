@@ -12,16 +12,16 @@ losing or repeating input.
   only its last three days (the longest a re-send can trail), so older ids
   are never read again.
 * :func:`daily_active_users_stream` / :func:`event_counts_stream`: the
-  lateness rule is applied exactly, row by row, against ``received_at``;
-  distinct (day, user) or (hour, name, event) keys are then deduplicated with
-  state bounded by a watermark on ``received_at``, and the sink holds one row
-  per key.  The final counts are a distinct count over the sink, which stays
-  exact even in the rare case that a key's state expired before a later
-  valid copy arrived.
-
-The watermark follows ``received_at``, the collector's clock, never the
-device clock that stamps ``event_date``: devices with clocks running ahead
-would otherwise push the watermark forward and drop valid rows.
+  lateness rule is applied exactly, row by row, against ``received_at``.
+  Each batch stores the distinct keys of its on-time rows.  A window closes
+  when the collector's clock, the largest ``received_at`` seen, passes its
+  deadline, and is then counted and emitted once.  Files may overlap in time:
+  an on-time row that is read after its window closed is kept with the keys
+  and reported as late, so the final counts never depend on how the log was
+  cut into files.
+
+The clock is ``received_at``, never the device clock that stamps
+``event_date``: devices with clocks running ahead would close windows early.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from saaslens.functions import utc_wallclock
 from saaslens.operators.cleaning import first_by
 from saaslens.plans.staging import stg_events
 from saaslens.sources.contracts import RAW_TABLES, ContractViolation
+from saaslens.sources.tables import read_existing
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_date", "event_name", "received_at")
 
@@ -108,10 +109,7 @@ def _deliver_new_events(sink: str, horizon_hours: int):
         earliest = first.agg(F.min("received_at")).first()[0]
         if earliest is None:
             return
-        try:
-            delivered = spark.read.parquet(sink)
-        except Exception:  # nothing delivered yet
-            delivered = None
+        delivered = read_existing(spark, sink)
         if delivered is not None:
             recent = delivered.where(
                 (F.col("batch_id") < batch_id)
@@ -155,6 +153,56 @@ def _counted_events(spark, source, max_files_per_trigger):
     )
 
 
+def _count_windows(sink: str, window: list[str], member: str):
+    """The per-batch step of the counting streams.
+
+    Rows carry the window's columns, the member to count once, the window's
+    ``deadline`` and ``received_utc``.  Each batch writes folders named by its
+    number and replaces them when it is retried.
+    """
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = batch.agg(F.max("received_utc").alias("clock")).first()[0]
+        clocks = read_existing(spark, f"{sink}/clock")
+        earlier = clocks.where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0] if clocks else None
+        if latest is None:
+            return
+        clock = max(latest, earlier or latest)
+        on_time = batch.where(F.col("received_utc") < F.col("deadline"))
+        keys = on_time.select(*window, member, "deadline").distinct().withColumn("deadline_day", F.to_date("deadline"))
+        keys.hint("rebalance", "deadline_day").write.mode("overwrite").partitionBy("deadline_day").parquet(f"{sink}/keys/batch_id={batch_id}")
+
+        open_before = F.lit(True) if earlier is None else F.col("deadline") > F.lit(earlier)
+        day_open = F.lit(True) if earlier is None else F.col("deadline_day") >= F.to_date(F.lit(earlier))
+        known = spark.read.option("basePath", f"{sink}/keys").parquet(f"{sink}/keys/batch_id=*").where(F.col("batch_id") <= batch_id)
+        per_window = lambda df: df.groupBy(*window).agg(F.count_distinct(member).alias("members"))
+        closing = known.where(day_open & open_before & (F.col("deadline") <= F.lit(clock)))
+        per_window(closing).write.mode("overwrite").parquet(f"{sink}/closed/batch_id={batch_id}")
+        late = known.where((F.col("batch_id") == batch_id) & ~open_before)
+        per_window(late).write.mode("overwrite").parquet(f"{sink}/late/batch_id={batch_id}")
+        now = spark.range(1).select(F.lit(clock).alias("clock"))
+        now.write.mode("overwrite").parquet(f"{sink}/clock/batch_id={batch_id}")
+
+    return count
+
+
+def _start_counting(rows: DataFrame, where: StreamLocations, window: list[str], member: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(_count_windows(where.sink, window, member)).option("checkpointLocation", where.checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def closed_windows(spark: SparkSession, sink: str) -> DataFrame:
+    """The windows that a counting stream has emitted, each once, with their ``members``."""
+    return spark.read.parquet(f"{sink}/closed").drop("batch_id")
+
+
+def late_members(spark: SparkSession, sink: str) -> DataFrame:
+    """On-time members read after their window was emitted, counted per window and batch."""
+    return spark.read.parquet(f"{sink}/late")
+
+
 def daily_active_users_stream(
     spark: SparkSession,
     source: EventLog,
@@ -163,27 +211,25 @@ def daily_active_users_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Distinct (UTC day, user) pairs of on-time events, appended as they are first seen.
+    """Count each UTC day's distinct users.
 
     An event counts if it has a user and a parsed time and reaches the
     collector before its UTC day ends plus ``lateness_hours``.
     """
-    ev = _counted_events(spark, source, max_files_per_trigger)
     day = F.to_date("event_date")
-    deadline = F.timestamp_add("HOUR", F.lit(24 + lateness_hours), F.to_timestamp_ntz(day))
-    pairs = (
-        ev.where(F.col("user_id").isNotNull() & (F.col("received_utc") < deadline))
-        .select(day.alias("activity_date"), "user_id", "received_at")
-        .withWatermark("received_at", f"{24 + lateness_hours} hours")
-        .dropDuplicatesWithinWatermark(["activity_date", "user_id"])
+    rows = _counted_events(spark, source, max_files_per_trigger).where(F.col("user_id").isNotNull()).select(
+        day.alias("activity_date"),
+        "user_id",
+        F.timestamp_add("HOUR", F.lit(24 + lateness_hours), F.to_timestamp_ntz(day)).alias("deadline"),
+        "received_utc",
     )
-    return _sink(pairs, where, available_now)
+    return _start_counting(rows, where, ["activity_date"], "user_id", available_now)
 
 
 def daily_active_users_result(spark: SparkSession, sink: str) -> DataFrame:
-    """Active users per day from the pair sink."""
+    """Active users per day from all stored keys, open days included."""
     return (
-        spark.read.parquet(sink)
+        spark.read.parquet(f"{sink}/keys")
         .groupBy("activity_date")
         .agg(F.count_distinct("user_id").alias("active_users"))
     )
@@ -197,28 +243,27 @@ def event_counts_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Distinct (UTC hour, event name, event) keys of on-time events.
+    """Count each UTC hour's distinct events by event name.
 
-    A row counts for its hour window if it reaches the collector before the
-    window ends plus ``lateness_hours``.
+    A row counts for its hour if it reaches the collector before the hour
+    ends plus ``lateness_hours``.
     """
-    ev = _counted_events(spark, source, max_files_per_trigger)
     start = F.date_trunc("hour", F.col("event_date")).cast("timestamp_ntz")
-    end = F.timestamp_add("HOUR", F.lit(1), start)
-    keys = (
-        ev.select(start.alias("window_start"), end.alias("window_end"), "event_name", "event_id", "received_at", "received_utc")
-        .where(F.col("received_utc") < F.timestamp_add("HOUR", F.lit(lateness_hours), F.col("window_end")))
-        .drop("received_utc")
-        .withWatermark("received_at", f"{1 + lateness_hours} hours")
-        .dropDuplicatesWithinWatermark(["window_start", "event_name", "event_id"])
+    rows = _counted_events(spark, source, max_files_per_trigger).select(
+        start.alias("window_start"),
+        F.timestamp_add("HOUR", F.lit(1), start).alias("window_end"),
+        "event_name",
+        "event_id",
+        F.timestamp_add("HOUR", F.lit(1 + lateness_hours), start).alias("deadline"),
+        "received_utc",
     )
-    return _sink(keys, where, available_now)
+    return _start_counting(rows, where, ["window_start", "window_end", "event_name"], "event_id", available_now)
 
 
 def event_counts_result(spark: SparkSession, sink: str) -> DataFrame:
-    """Distinct events per hour window and event name from the key sink."""
+    """Distinct events per hour and event name from all stored keys, open hours included."""
     return (
-        spark.read.parquet(sink)
+        spark.read.parquet(f"{sink}/keys")
         .groupBy("window_start", "window_end", "event_name")
         .agg(F.count_distinct("event_id").alias("event_count"))
     )

@@ -128,3 +128,54 @@ def test_metrics_from_written_star_schema_match_raw(spark, sf001, scratch_dir):
 
     got = acquisition.conversion_by_channel(wh.dim_user, wh.payers)
     assert rows_of_spark(got) == rows_of_spark(q.conversion_by_channel(spark, sf001))
+
+
+def test_one_error_names_tables_and_columns(spark, data_dir, tmp_path):
+    import os
+
+    from saaslens.plans.jobs import staging_run
+
+    for name in ("users", "sessions", "subscriptions", "invoices", "app_events"):
+        df = spark.read.parquet(os.path.join(data_dir, "odd", f"{name}.parquet"))
+        df.drop("signup_date").write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(TablesUnavailable) as err:
+        staging_run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert "plans" in str(err.value) and "users.signup_date" in str(err.value)
+
+
+def test_partitioned_replace_under_dynamic_overwrite(spark, tmp_path):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_table(spark.range(6).withColumn("p", F.col("id") % 3), str(tmp_path), "t", ["p"])
+        write_table(spark.range(2).withColumn("p", F.lit(0)), str(tmp_path), "t", ["p"])
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert scan_table(spark, str(tmp_path), "t").count() == 2
+
+
+def test_reordered_csv_header_fails(spark, tmp_path):
+    from saaslens.sources.csv import read_csv
+
+    (tmp_path / "users.csv").write_text("user_id,region,signup_date,_seq\n1,North,2025-01-01,1\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, str(tmp_path), "users", RAW_TABLES["users"].schema).collect()
+
+
+def test_unreadable_snapshots_are_not_an_empty_store(spark, tmp_path):
+    (tmp_path / "published").mkdir()
+    (tmp_path / "published" / "part-0.parquet").write_text("damaged on purpose for this test")
+    batch = spark.createDataFrame([(1, "2025-01-01", "North", 1)], "user_id long, signup_date string, region string, _seq long")
+    with pytest.raises(Exception, match="(?i)parquet|footer|infer"):
+        merge_user_batch(spark, str(tmp_path), batch)
+
+
+def test_audits_of_null_keys_and_empty_tables(spark):
+    from saaslens.operators.profiling import duplicate_count
+    from saaslens.plans.lifecycle import invoice_period_audit
+
+    rows = [(i, None, f"2025-0{m}-01", f"2025-0{m}-20", 5) for i, m in enumerate((1, 1, 4))]
+    facts = spark.createDataFrame(rows, "invoice_id long, subscription_id long, period_start string, period_end string, amount int")
+    facts = facts.withColumns({c: F.to_date(c) for c in ("period_start", "period_end")})
+    assert [tuple(r) for r in invoice_period_audit(facts).collect()] == [(None, 3, 0, 1, 1)]
+    empty = duplicate_count({"t": spark.range(0)}, {"t": "id"}).first()
+    assert empty.duplicate_rows == 0

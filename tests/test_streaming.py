@@ -109,3 +109,33 @@ def test_streaming_event_counts(spark, raw, arrival_files, tmp_path):
     got_map = {(r.window_start, r.event_name): r.event_count for r in got.itertuples()}
     assert got_map == {(pd.Timestamp(k[0]).to_pydatetime(), k[1]): v for k, v in want.items()}
     assert (got.window_end - got.window_start == pd.Timedelta(hours=1)).all()
+
+
+def _split_across_time(raw, folder):
+    """Four files whose arrival times overlap, as parallel collectors write them."""
+    for i in range(4):
+        part = raw.where(F.pmod(F.hash("event_id", "received_at"), F.lit(4)) == i)
+        part.orderBy("received_at").coalesce(1).write.parquet(os.path.join(folder, f"part-{i}"))
+    return [os.path.join(folder, f"part-{i}") for i in range(4)]
+
+
+def test_overlapping_files_lose_no_row(spark, raw, tmp_path):
+    log = _log_with(_split_across_time(raw, str(tmp_path / "arrivals")), str(tmp_path / "log"))
+    results = []
+    for name, per_batch in (("one", None), ("four", 1)):
+        where = st.StreamLocations(str(tmp_path / name), str(tmp_path / f"{name}-cp"))
+        st.run_until_caught_up(st.event_counts_stream(spark, log, where, max_files_per_trigger=per_batch))
+        results.append(rows_of_spark(st.event_counts_result(spark, where.sink)))
+        closed = st.closed_windows(spark, where.sink)
+        assert closed.groupBy("window_start", "event_name").count().where("count > 1").count() == 0
+    assert results[0] == results[1]
+    assert st.late_members(spark, where.sink).agg(F.sum("members")).first()[0] > 0
+
+
+def test_queries_read_a_folder_table(spark, raw, tmp_path):
+    from saaslens import queries
+
+    raw.repartition(3).write.parquet(str(tmp_path / "app_events.parquet"))
+    assert queries.stg_events_stream(spark, str(tmp_path)).count() == raw.count()
+    with pytest.raises(ValueError, match="folder"):
+        queries.stg_events_stream(spark, queries.Namespace(database="shop"))
