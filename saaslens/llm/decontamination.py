@@ -23,10 +23,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saaslens.llm.words import slices, split_words
+from saaslens.llm.words import WordBatch, slices, split_words
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,13 @@ class ItemBlock:
     place: np.ndarray
 
 
+def _lower_words(texts: pa.Array) -> WordBatch:
+    """The words in lower case, accented letters included, so that shouted copies match."""
+    return split_words(pc.utf8_lower(texts))
+
+
 def item_block(ids: list, texts: list[str | None], rules: LeakRules) -> ItemBlock:
-    found = split_words(pa.array(texts, pa.string()), fold_case=True)
+    found = _lower_words(pa.array(texts, pa.string()))
     at, hashes = found.ngrams(rules.seed_words)
     item = np.searchsorted(found.first, at, side="right") - 1
     enough = found.counts[item] >= rules.min_item_words
@@ -81,7 +87,7 @@ def _frequencies(docs: DataFrame, block: ItemBlock, rules: LeakRules) -> dict[in
         seeds = known.value
         for batch in batches:
             for rows in slices(batch):
-                words = split_words(rows.column("text"), fold_case=True)
+                words = _lower_words(rows.column("text"))
                 at, hashes = words.ngrams(rules.seed_words)
                 spot = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
                 hit = seeds[spot] == hashes
@@ -121,7 +127,7 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 
 def _matches(texts: pa.Array, block: ItemBlock, rules: LeakRules) -> Iterator[tuple[int, int, float, int, int]]:
     """(text, item, score, first word, end word) of each item found in each text."""
-    words = split_words(texts, fold_case=True)
+    words = _lower_words(texts)
     at, hashes = words.ngrams(rules.seed_words)
     low, high = np.searchsorted(block.hashes, hashes), np.searchsorted(block.hashes, hashes, side="right")
     n = high - low
