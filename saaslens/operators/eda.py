@@ -1,9 +1,9 @@
 """Exploratory statistics: summaries, outlier fences, category shares, correlations.
 
-Each statistic is one aggregation over a numeric column (or a pair).  Exact
-quartiles use Spark's ``percentile``, which keeps a count per distinct value
-(money amounts and daily event counts have few), interpolating linearly at
-position ``(n - 1) * q`` as the usual definition does.
+Exact quartiles interpolate linearly at position ``(n - 1) * q``, as the usual
+definition does.  Values are counted in parallel and dealt into ranges; only
+the few ranges that hold a wanted position are sorted, so no task sees all
+distinct values.
 """
 
 from __future__ import annotations
@@ -21,6 +21,47 @@ def _union(frames):
     return out
 
 
+RANGES = 256
+
+
+def exact_quantiles(df: DataFrame, probabilities: Sequence[float], ranges: int = RANGES) -> DataFrame:
+    """One row with the array ``q``: the exact quantiles of ``value``, NULLs ignored.
+
+    The limits of the ranges are approximate, which changes only how evenly
+    the distinct values are spread, never the result.
+    """
+    values = (
+        df.select(F.col("value").cast("double").alias("value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    limits = values.agg(F.percentile_approx("value", shares, 100 * ranges).alias("l")).scalar()
+    at_or_below = F.size(F.filter("limits", lambda limit: limit <= F.col("value")))
+    ranged = values.withColumn("limits", limits).select("value", "n", at_or_below.alias("range"))
+
+    by_range = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row a range
+    upto = ranged.groupBy("range").agg(F.sum("n").alias("rows")).withColumn("upto", F.sum("rows").over(by_range))
+    total = values.agg(F.sum("n")).scalar()
+    places = [(total - 1) * F.lit(float(q)) for q in probabilities]
+    ranks = [side(p) for p in places for side in (F.floor, F.ceil)]
+    held = F.lit(False)
+    for rank in ranks:
+        held = held | ((F.col("upto") - F.col("rows") <= rank) & (rank < F.col("upto")))
+    wanted = upto.where(held).select("range", (F.col("upto") - F.col("rows")).alias("before"))
+
+    in_range = Window.partitionBy("range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ranged.join(wanted, "range").withColumn("upto", F.col("before") + F.sum("n").over(in_range))
+    found = placed.agg(*[F.min(F.when(F.col("upto") > rank, F.col("value"))).alias(f"v{i}") for i, rank in enumerate(ranks)])
+    quantiles = []
+    for i, place in enumerate(places):
+        low, high = F.col(f"v{2 * i}"), F.col(f"v{2 * i + 1}")
+        part = place - F.floor(place)
+        quantiles.append(F.when(low == high, low).otherwise(low * (1 - part) + high * part))
+    return found.select(F.array(*quantiles).alias("q"))
+
+
 def numeric_summary(columns: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample stddev, min, quartiles and max per named value column.
 
@@ -30,16 +71,15 @@ def numeric_summary(columns: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in columns.items():
         v = F.col("value").cast("double")
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        moments = df.agg(
+            F.count(v).alias("value_count"),
+            F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("stddev"),
+            F.min(v).alias("min_value"),
+            F.max(v).alias("max_value"),
+        )
         frames.append(
-            df.agg(
-                F.count(v).alias("value_count"),
-                F.avg(v).alias("mean"),
-                F.stddev_samp(v).alias("stddev"),
-                F.min(v).alias("min_value"),
-                q.alias("q"),
-                F.max(v).alias("max_value"),
-            ).select(
+            moments.withColumn("q", exact_quantiles(df, (0.25, 0.5, 0.75)).scalar()).select(
                 F.lit(name).alias("column_name"),
                 "value_count",
                 "mean",
@@ -59,30 +99,19 @@ def outlier_profile(columns: Mapping[str, DataFrame], k: float = 1.5) -> DataFra
     frames = []
     for name, df in columns.items():
         v = F.col("value").cast("double")
-        fences = df.agg(
-            F.count(v).alias("non_null_count"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
-        ).select("non_null_count", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
-        fences = fences.withColumn("iqr", F.col("q3") - F.col("q1"))
-        fences = fences.withColumn("lower_fence", F.col("q1") - k * F.col("iqr")).withColumn(
-            "upper_fence", F.col("q3") + k * F.col("iqr")
+        quartiles = exact_quantiles(df, (0.25, 0.75)).select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+        iqr = F.col("q3") - F.col("q1")
+        fences = quartiles.select(
+            "q1", "q3", iqr.alias("iqr"), (F.col("q1") - k * iqr).alias("lower_fence"), (F.col("q3") + k * iqr).alias("upper_fence")
         )
-        lower = fences.select("lower_fence").scalar()
-        upper = fences.select("upper_fence").scalar()
-        outside = df.agg(
-            F.count_if(v < lower).alias("below_count"), F.count_if(v > upper).alias("above_count")
+        found = df.withColumn("fences", fences.select(F.struct("*")).scalar()).agg(
+            F.count(v).alias("non_null_count"),
+            F.count_if(v < F.col("fences.lower_fence")).alias("below_count"),
+            F.count_if(v > F.col("fences.upper_fence")).alias("above_count"),
         )
         frames.append(
-            fences.select(
-                F.lit(name).alias("column_name"),
-                "non_null_count",
-                "q1",
-                "q3",
-                "iqr",
-                "lower_fence",
-                "upper_fence",
-                outside.select("below_count").scalar().alias("below_count"),
-                outside.select("above_count").scalar().alias("above_count"),
+            found.withColumn("fences", fences.select(F.struct("*")).scalar()).select(
+                F.lit(name).alias("column_name"), "non_null_count", "fences.*", "below_count", "above_count"
             )
         )
     return _union(frames)

@@ -15,6 +15,8 @@ the calendar only.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +31,18 @@ def _zero(c: str):
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
 
+def _between(user_days: DataFrame, first: date, last: date) -> DataFrame:
+    """The days from first to last; a written table's months are filtered too, which skips files."""
+    days = user_days.where(F.col("activity_date").between(F.lit(first), F.lit(last)))
+    if "activity_month" in user_days.columns:
+        days = days.where(F.col("activity_month").between(F.lit(first.replace(day=1)), F.lit(last.replace(day=1))))
+    return days
+
+
 def daily_active_users(user_days: DataFrame, period: Period) -> DataFrame:
     """Distinct active users per day of the period (0 on days without activity)."""
     per_day = (
-        user_days.where(period.contains(F.col("activity_date")))
+        _between(user_days, period.first_day, period.last_day)
         .groupBy("activity_date")
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
@@ -44,7 +54,7 @@ def daily_active_users(user_days: DataFrame, period: Period) -> DataFrame:
 def weekly_active_users(user_days: DataFrame, period: Period) -> DataFrame:
     """Distinct active users per Monday-starting week, counting days of the period only."""
     per_week = (
-        user_days.where(period.contains(F.col("activity_date")))
+        _between(user_days, period.first_day, period.last_day)
         .select("user_id", week_start(F.col("activity_date")).alias("week_start"))
         .distinct()
         .groupBy("week_start")
@@ -58,7 +68,7 @@ def weekly_active_users(user_days: DataFrame, period: Period) -> DataFrame:
 def monthly_active_users(user_days: DataFrame, period: Period) -> DataFrame:
     """Distinct active users per calendar month of the period."""
     per_month = (
-        user_days.where(period.contains(F.col("activity_date")))
+        _between(user_days, period.first_day, period.last_day)
         .select("user_id", F.trunc("activity_date", "month").alias("month_start"))
         .distinct()
         .groupBy("month_start")
@@ -91,8 +101,9 @@ def rolling_active_users(user_days: DataFrame, period: Period) -> DataFrame:
     spine = day_spine(spark, period, "day")
     out = spine
     for name, width in (("dau", 1), ("wau_7d", 7), ("mau_30d", 30)):
+        in_reach = _between(user_days, period.first_day - timedelta(days=width - 1), period.last_day)
         sums = (
-            _trailing_distinct(user_days, width)
+            _trailing_distinct(in_reach, width)
             .where(F.col("day") <= period.last)
             .groupBy("day")
             .agg(F.sum("delta").alias("delta"))

@@ -171,9 +171,9 @@ def plan_changes(subscription_fact: DataFrame, plan_dim: DataFrame) -> DataFrame
 def subscription_overlap_audit(subscription_fact: DataFrame, period: Period) -> DataFrame:
     """Pairs of a user's subscriptions whose live intervals share at least one day.
 
-    Candidate pairs are limited to subscriptions live in the same calendar
-    month (an equi-join on user and month bucket), and each pair is kept only
-    in the month where the later of the two starts, so it appears once.
+    Two live intervals overlap if the earlier one is still live where the later
+    one starts.  The later one is therefore looked up in its first month only,
+    so each pair is compared once.
     """
     open_end = F.lit(period.last_day) + F.expr("INTERVAL 1 DAY")
     live = subscription_fact.where(F.col("user_id").isNotNull() & F.col("start_date").isNotNull()).select(
@@ -188,21 +188,19 @@ def subscription_overlap_audit(subscription_fact: DataFrame, period: Period) ->
             F.sequence(F.trunc("s", "month"), F.trunc(F.date_sub("e", 1), "month"), F.expr("INTERVAL 1 MONTH"))
         ),
     )
-    a = buckets.alias("a")
-    b = buckets.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.user_id") == F.col("b.user_id"))
-        & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.subscription_id") < F.col("b.subscription_id")),
+    first, second = F.col("earlier.subscription_id"), F.col("later.subscription_id")
+    pairs = buckets.alias("earlier").join(
+        live.withColumn("bucket", F.trunc("s", "month")).alias("later"),
+        (F.col("earlier.user_id") == F.col("later.user_id"))
+        & (F.col("earlier.bucket") == F.col("later.bucket"))
+        & (F.col("earlier.e") > F.col("later.s"))
+        & ((F.col("earlier.s") < F.col("later.s")) & (first != second) | (F.col("earlier.s") == F.col("later.s")) & (first < second)),
     )
-    lo = F.greatest("a.s", "b.s")
-    hi = F.least("a.e", "b.e")
-    return pairs.where((hi > lo) & (F.col("a.bucket") == F.trunc(lo, "month"))).select(
-        F.col("a.user_id").alias("user_id"),
-        F.col("a.subscription_id").alias("subscription_a"),
-        F.col("b.subscription_id").alias("subscription_b"),
-        F.datediff(hi, lo).cast("int").alias("overlap_days"),
+    return pairs.select(
+        F.col("earlier.user_id").alias("user_id"),
+        F.least(first, second).alias("subscription_a"),
+        F.greatest(first, second).alias("subscription_b"),
+        F.datediff(F.least("earlier.e", "later.e"), F.col("later.s")).cast("int").alias("overlap_days"),
     )
 
 

@@ -58,8 +58,10 @@ class Warehouse:
             wh.__dict__[name] = scan_table(spark, staged, name)
         if marts_at is not None:
             for name in ("dim_user", "dim_plan", "fact_subscription", "fact_invoice", "fact_activity"):
-                df = scan_table(spark, marts_at, name)
-                wh.__dict__[name] = df.drop("activity_month") if name == "fact_activity" else df
+                wh.__dict__[name] = scan_table(spark, marts_at, name)
+            activity = wh.__dict__["fact_activity"]
+            wh.__dict__["user_days"] = activity.select("user_id", "activity_date", "activity_month").distinct()
+            wh.__dict__["fact_activity"] = activity.drop("activity_month")
         return wh
 
     def raw(self, name: str) -> DataFrame:

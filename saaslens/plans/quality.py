@@ -131,6 +131,17 @@ def _check_row(table: str, column: str, check: str, violations) -> DataFrame:
     )
 
 
+def _plain_counts(table: str, df: DataFrame, checks) -> DataFrame:
+    """The rows that fail each (column, check, condition), from one pass over the table."""
+    present = [c for c in checks if c[0] in df.columns]
+    counts = df.agg(*[F.count_if(fails).alias(f"n{i}") for i, (_, _, fails) in enumerate(present)])
+    rows = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check"), F.col(f"n{i}").alias("violations"))
+        for i, (column, check, _) in enumerate(present)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def raw_validation_report(tables: Mapping[str, DataFrame], keys=FOREIGN_KEYS) -> DataFrame:
     """Counts of every kind of bad raw value, zero counts included.
 
@@ -138,25 +149,11 @@ def raw_validation_report(tables: Mapping[str, DataFrame], keys=FOREIGN_KEYS) ->
     same for the amount rule; null_key: missing identifiers; repeated_key:
     rows with a key minus distinct keys; orphan: dangling references.
     """
-    frames = []
-    for table, cols in DATE_COLUMNS.items():
-        df = tables[table]
-        present = [c for c in cols if c in df.columns]
-        agg = df.agg(
-            *[
-                F.count_if(F.col(c).isNotNull() & parse_timestamp(c).isNull()).alias(c)
-                for c in present
-            ]
-        )
-        for c in present:
-            frames.append(_check_row(table, c, "bad_date", agg.select(F.col(c).alias("violations"))))
-    inv = tables["invoices"].agg(
-        F.count_if(F.col("amount").isNotNull() & parse_amount("amount").isNull()).alias("violations")
-    )
-    frames.append(_check_row("invoices", "amount", "bad_amount", inv))
+    plain = {table: [(c, "bad_date", F.col(c).isNotNull() & parse_timestamp(c).isNull()) for c in cols] for table, cols in DATE_COLUMNS.items()}
+    plain["invoices"].append(("amount", "bad_amount", F.col("amount").isNotNull() & parse_amount("amount").isNull()))
     for table, col in (("users", "user_id"), ("sessions", "session_id"), ("app_events", "user_id")):
-        agg = tables[table].agg(F.count_if(F.col(col).isNull()).alias("violations"))
-        frames.append(_check_row(table, col, "null_key", agg))
+        plain[table].append((col, "null_key", F.col(col).isNull()))
+    frames = [_plain_counts(table, tables[table], checks) for table, checks in plain.items()]
     for table, col in TABLE_KEYS.items():
         agg = tables[table].where(F.col(col).isNotNull()).agg(
             (F.count(F.lit(1)) - F.count_distinct(col)).alias("violations")

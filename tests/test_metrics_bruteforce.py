@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
@@ -182,10 +183,69 @@ def test_churn_by_plan_sums(spark, odd):
         assert (row.opening, row.churned) == (total.loc[m, "opening"], total.loc[m, "churned"])
 
 
-def test_stickiness_bounds(spark, odd):
-    s = q.stickiness(spark, odd).toPandas()
-    assert len(s) == 12
-    assert s.stickiness.dropna().between(0, 1).all()
+def test_stickiness(spark, odd, frames):
+    got = q.stickiness(spark, odd).toPandas().set_index("month_start")
+    assert len(got) == 12
+    days = frames["days"]
+    for month, row in got.iterrows():
+        mine = days[days.activity_date.map(lambda d: d.replace(day=1)) == month]
+        length = pd.Timestamp(month).days_in_month
+        mau = mine.user_id.nunique()
+        assert row.mau == mau
+        assert row.avg_dau == pytest.approx(len(mine) / length)
+        assert pd.isna(row.stickiness) if not mau else row.stickiness == pytest.approx(len(mine) / length / mau)
+
+
+def test_mrr_by_plan(spark, odd, frames):
+    """Every paid invoice spreads its amount over the months whose last day it covers or that it starts in."""
+    want = {}
+    for r in frames["inv"].dropna(subset=["period_start", "period_end", "plan_id", "amount"]).itertuples():
+        start, end = pd.Timestamp(r.period_start).normalize(), pd.Timestamp(r.period_end).normalize()
+        if r.is_paid is not True or r.amount <= 0 or end < start:
+            continue
+        months = max(1, round(((end - start).days + 1) / 30.4375))
+        share = (r.amount / months).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        for month in pd.date_range(start.replace(day=1), end, freq="MS"):
+            if month + pd.offsets.MonthEnd(0) <= end:
+                want[month.date(), r.plan_id] = want.get((month.date(), r.plan_id), 0) + share
+    for row in q.mrr_by_plan(spark, odd).collect():
+        assert row.mrr == want.get((row.month_start, row.plan_id), 0)
+
+
+def test_kpi_feed_repeats_its_metrics(spark, odd):
+    feed = q.kpi_dashboard_feed(spark, odd).toPandas()
+    for metric, job, key, value in (
+        ("mrr", q.mrr_monthly, "month_start", "mrr"),
+        ("mau", q.monthly_active_users, "month_start", "active_users"),
+        ("churn_rate", q.monthly_churn, "month_start", "churn_rate"),
+        ("conversion_rate", q.conversion_by_channel, "channel", "conversion_rate"),
+        ("ltv", q.ltv_by_plan, "plan_name", "ltv"),
+    ):
+        mine = feed[feed.metric == metric]
+        at = mine.period if key == "month_start" else mine.dimension
+        known = [(str(k), None if pd.isna(v) else round(float(v), 9)) for k, v in zip(at, mine.metric_value)]
+        want = [(str(r[key]), None if r[value] is None else round(float(r[value]), 9)) for r in job(spark, odd).collect()]
+        assert sorted(known, key=str) == sorted(want, key=str)
+
+
+def test_consistency_checks_find_a_repeated_mart_row(spark, odd, wh):
+    from saaslens.plans.reporting import kpi_consistency_checks
+
+    assert all(r.passed and r.violations == 0 for r in q.kpi_consistency_checks(spark, odd).collect())
+    marts = wh.marts()
+    marts["dim_plan"] = marts["dim_plan"].union(marts["dim_plan"].limit(1))  # made up for the test
+    failed = {r.check_name: r.violations for r in kpi_consistency_checks(wh, marts).collect() if not r.passed}
+    assert failed == {"mart_grain": 1}
+
+
+@pytest.mark.parametrize("values", [[], [None], [3.0], [1.0, 2.0], [5.0] * 9 + [1e12], [float(i * i % 977) for i in range(3000)]])
+def test_exact_quantiles(spark, values):
+    from saaslens.operators.eda import exact_quantiles
+
+    got = exact_quantiles(spark.createDataFrame([(v,) for v in values], "value double"), (0.0, 0.25, 0.5, 0.99, 1.0)).first()
+    known = [v for v in values if v is not None]
+    want = np.quantile(known, (0.0, 0.25, 0.5, 0.99, 1.0)) if known else [None] * 5
+    assert got.q == (pytest.approx(list(want)) if known else want)
 
 
 def test_weekly_feature_adoption(spark, odd, frames):

@@ -1,7 +1,9 @@
 """Profiling and quality reports against pandas computations over the raw tables."""
 
+import datetime as dt
 import math
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -56,6 +58,19 @@ def _num(text):
     return v if math.isfinite(v) and not text.strip().lower().endswith(("nan", "inf", "infinity")) else None
 
 
+AMOUNT = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+
+
+def _is_date(text):
+    for form in ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%M:%S%z", "%Y-%m-%d %H:%M:%S%z", "%d.%m.%Y", "%Y/%m/%d"):
+        try:
+            dt.datetime.strptime(text.strip(), form)
+            return True
+        except ValueError:
+            pass
+    return False
+
+
 def test_preview_and_date_audit(spark, odd, raw):
     ev = raw["app_events"].sort_values(["received_at", "event_id"])
     got = q.preview_events(spark, odd).toPandas()
@@ -97,6 +112,11 @@ def test_validation_and_profile_reports(spark, odd, raw):
     assert report[("users", "user_id", "null_key")] == raw["users"].user_id.isna().sum()
     ids = raw["invoices"].invoice_id
     assert report[("invoices", "invoice_id", "repeated_key")] == ids.notna().sum() - ids.nunique()
+    for (table, column, check), found in report.items():
+        if check == "bad_date":
+            assert found == sum(not _is_date(v) for v in raw[table][column].dropna())
+    amounts = raw["invoices"].amount.dropna()
+    assert report[("invoices", "amount", "bad_amount")] == sum(not AMOUNT.fullmatch(v.strip()) for v in amounts)
     rel = {(r.child_table, r.child_column): r.orphan_rows for r in q.check_relationships(spark, odd).collect()}
     for (t, c), v in rel.items():
         assert report[(t, c, "orphan")] == v

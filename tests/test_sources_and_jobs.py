@@ -128,6 +128,12 @@ def test_metrics_from_written_star_schema_match_raw(spark, sf001, scratch_dir):
 
     got = acquisition.conversion_by_channel(wh.dim_user, wh.payers)
     assert rows_of_spark(got) == rows_of_spark(q.conversion_by_channel(spark, sf001))
+    from saaslens.plans import activity
+
+    for metric, job in ((activity.monthly_active_users, q.monthly_active_users), (activity.rolling_active_users, q.rolling_active_users)):
+        got = metric(wh.user_days, wh.period)
+        assert rows_of_spark(got) == rows_of_spark(job(spark, sf001))
+        assert "PartitionFilters: [isnotnull(activity_month" in got._jdf.queryExecution().toString()
 
 
 def test_one_error_names_tables_and_columns(spark, data_dir, tmp_path):
