@@ -1,11 +1,12 @@
 """Find benchmark test items that leaked into documents, edited copies included.
 
-Runs of three words that a test item shares with a document are seeds.  Runs
-that are far more common in the corpus than the rest of their item say little
-and are left out.  Where at least two seeds of an item lie close together, the
-item is aligned with the words around them by the Smith-Waterman method, which
-forgives changed, missing and added words.  The score is the best local
-alignment's, as a share of the item's words.
+Runs of three words that a test item shares with a document are seeds, however
+common they are, so that a copy is found in any number of documents.  Where at
+least two seeds of an item lie close together, the item is aligned with the
+words around them by the Smith-Waterman method, which forgives changed, missing
+and added words.  The score is the best local alignment's, as a share of the
+item's words.  Places with too few of the item's words to reach the least score
+are not aligned.
 
 Test items travel to the tasks in blocks of bounded size, and every block is
 compared with all documents.  Documents are never shuffled, so a passage that
@@ -25,7 +26,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from saaslens.llm.words import WordBatch, slices, split_words
 
@@ -34,10 +34,10 @@ from saaslens.llm.words import WordBatch, slices, split_words
 class LeakRules:
     seed_words: int = 3
     min_seeds: int = 2
-    common: float = 20.0  # times the median frequency of an item's seeds
     min_item_words: int = 8
     min_score: float = 0.5
     block_chars: int = 8_000_000
+    max_hits: int = 1 << 22  # seeds found at once, unless one text has more
 
 
 @dataclass
@@ -79,37 +79,15 @@ def _blocks(items: DataFrame, rules: LeakRules) -> Iterator[ItemBlock]:
         yield item_block(ids, texts, rules)
 
 
-def _frequencies(docs: DataFrame, block: ItemBlock, rules: LeakRules) -> dict[int, int]:
-    """How many documents hold each seed; seeds that none holds are left out."""
-    known = docs.sparkSession.sparkContext.broadcast(np.unique(block.hashes))
+def may_match(item: np.ndarray, words: np.ndarray, least: float) -> bool:
+    """Whether an alignment can score `least` or more, judged by how many of the item's words lie together.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = known.value
-        for batch in batches:
-            for rows in slices(batch):
-                words = _lower_words(rows.column("text"))
-                at, hashes = words.ngrams(rules.seed_words)
-                spot = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
-                hit = seeds[spot] == hashes
-                owners = np.searchsorted(words.first, at[hit], side="right") - 1
-                once = np.unique(owners * len(seeds) + spot[hit]) % len(seeds)
-                found, n = np.unique(once, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(seeds[found].view(np.int64)), pa.array(n)], names=["seed", "n"])
-
-    counted = docs.select("text").mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {row.seed & (2**64 - 1): row.n for row in counted.collect()}  # at most one row a seed of the block
-
-
-def rare_seeds(block: ItemBlock, frequencies: dict[int, int], rules: LeakRules) -> ItemBlock:
-    """The block without seeds that are much more common than the others of their item.
-
-    An item that leaked into many documents has common seeds throughout and
-    keeps them all.
+    It has at least that many matches, at most one for each word of the item,
+    and every further word it spans costs 1.
     """
-    n = np.array([frequencies.get(int(h), 0) for h in block.hashes])
-    median = np.array([np.median(n[block.item == i]) if (block.item == i).any() else 0 for i in range(len(block.ids))])
-    keep = n <= rules.common * np.maximum(median[block.item], 1) if len(n) else np.zeros(0, dtype=bool)
-    return ItemBlock(block.ids, block.words, block.hashes[keep], block.item[keep], block.place[keep])
+    shared = np.append(0, np.cumsum(np.isin(words, item)))
+    span = min(int(2 * len(item) - least), len(words))
+    return bool((shared[span:] - shared[: len(shared) - span]).max() >= least)
 
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -131,6 +109,12 @@ def _matches(texts: pa.Array, block: ItemBlock, rules: LeakRules) -> Iterator[tu
     at, hashes = words.ngrams(rules.seed_words)
     low, high = np.searchsorted(block.hashes, hashes), np.searchsorted(block.hashes, hashes, side="right")
     n = high - low
+    if n.sum() > rules.max_hits and len(texts) > 1:
+        half = len(texts) // 2
+        yield from _matches(texts[:half], block, rules)
+        for text, *found in _matches(texts[half:], block, rules):
+            yield half + text, *found
+        return
     seed = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
     at, item, place = np.repeat(at, n), block.item[seed], block.place[seed]
     owner = np.searchsorted(words.first, at, side="right") - 1
@@ -150,6 +134,8 @@ def _matches(texts: pa.Array, block: ItemBlock, rules: LeakRules) -> Iterator[tu
         wanted, begin = block.words[which], int(words.first[text])
         left = max(begin, int(at[a]) - 2 * len(wanted))
         near = words.hashes[left : min(int(words.first[text + 1]), int(at[b - 1]) + 2 * len(wanted))]
+        if not may_match(wanted, near, rules.min_score * len(wanted)):
+            continue
         score, end = align(wanted, near)
         share = score / len(wanted)
         if share >= rules.min_score and share > best.get((text, which), (0.0,))[0]:
@@ -162,7 +148,7 @@ def _matches(texts: pa.Array, block: ItemBlock, rules: LeakRules) -> Iterator[tu
 def _prepared(docs: DataFrame, items: DataFrame, rules: LeakRules):
     for block in _blocks(items, rules):
         if len(block.hashes):
-            yield docs.sparkSession.sparkContext.broadcast(rare_seeds(block, _frequencies(docs, block, rules), rules))
+            yield docs.sparkSession.sparkContext.broadcast(block)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
