@@ -1,18 +1,19 @@
-"""Score texts with a word-pair model whose counts live in a Bloom filter.
+"""Score texts with a word-pair model: frequent pairs in a Bloom filter, all else counted exactly.
 
-Counts are quantised on a logarithmic scale.  A word or pair with level k is
-entered k + 1 times, once a level, so its count is read back by probing levels
-until one is missing.  The filter is built in parts by Spark and broadcast; it
-grows with the corpus up to a fixed size, because only runs with at least one
-in `max_entries` of all tokens enter and there can be no more of those than
-`max_entries` of each length.  Pairs seen once never enter.
+Counts of frequent pairs are quantised on a logarithmic scale.  A pair with
+level k is entered k + 1 times, once a level, so its count is read back by
+probing levels until one is missing.  The filter is built in parts by Spark and
+broadcast; it has a fixed greatest size, because only pairs with at least one
+in `max_entries` of all tokens enter and there can be no more than
+`max_entries` of those.
 
 A pair's probability leans on the single word's in proportion to how little is
 known about what follows the first word.
 
-Beside the model, exact counts of single words give a plain baseline.  Words
-frequent enough to be few are looked up in the task; all others are joined,
-and none of them is frequent enough to overload one.
+Beside the model, counts of single words give a plain baseline.  Words frequent
+enough to be few are looked up in the task.  Every occurrence of any other word
+or pair, those seen once included, is sent to one place by its key and counted
+there; none of them is frequent enough to overload one.
 
 A null text counts as empty: it has the end mark as its only token.  Documents
 are scored one by one, repeated rows included.
@@ -26,7 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saaslens.llm.storage import stored
@@ -56,7 +57,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def count_runs(docs: DataFrame) -> DataFrame:
-    """(length, key, n): how often each word and each pair occurs; pairs seen once are left out."""
+    """(length, key, n): how often each word and each pair occurs; pairs seen once never enter a filter and are left out."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,6 +79,7 @@ class CountFilter:
 
     words: np.ndarray
     growth: float
+    least: int = 0  # level of the rarest entry; what seems to be rarer is not in the filter
 
     @staticmethod
     def place(keys: np.ndarray, level: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +101,7 @@ class CountFilter:
             levels[alive] = level
         low = np.ceil(self.growth ** (levels - 1.0))
         high = np.maximum(np.ceil(self.growth**levels) - 1, low)
-        return np.where(levels > 0, (low + high) / 2, 0.0)
+        return np.where(levels > self.least, (low + high) / 2, 0.0)
 
 
 def levels_of(n: np.ndarray, growth: float) -> np.ndarray:
@@ -111,8 +113,8 @@ def levels_of(n: np.ndarray, growth: float) -> np.ndarray:
 def build_filter(counts: DataFrame, total: int, settings: ModelSettings) -> CountFilter:
     """Enter all runs that are frequent enough, each part of the filter in a task of its own."""
     chosen = counts.filter(F.col("n") >= total / settings.max_entries)
-    entries = chosen.agg(F.sum(F.log("n") / float(np.log(settings.growth)) + 1)).first()[0] or 1
-    parts = int(entries * settings.bits / 64 / _PART) + 1
+    entries, rarest = chosen.agg(F.sum(F.log("n") / float(np.log(settings.growth)) + 1), F.min("n")).first()
+    parts = int((entries or 1) * settings.bits / 64 / _PART) + 1
     growth = settings.growth
 
     def fill(table: pa.Table) -> pa.Table:
@@ -128,7 +130,7 @@ def build_filter(counts: DataFrame, total: int, settings: ModelSettings) -> Coun
     words = np.zeros(parts * _PART, dtype=np.uint64)
     for row in filled.toLocalIterator():
         words[row.part * _PART : (row.part + 1) * _PART] = np.frombuffer(row.words, dtype=np.uint64)
-    return CountFilter(words, growth)
+    return CountFilter(words, growth, int(levels_of(np.array(rarest or 1), growth)))
 
 
 @dataclass
@@ -146,30 +148,40 @@ class WordPairModel:
         """The smoothed probability of words with these counts."""
         return (n + 0.5) / (self.total + 0.5 * (self.distinct + 1))
 
-    def log10(self, now: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """The model's log10 probability of every token after the one before it."""
-        words, which = np.unique(now, return_inverse=True)
-        n = self.filter.counts(words)[which]
-        before = np.append(self.filter.counts(np.array([_END])), n[:-1])
-        trust = self.trust
-        return np.log10((np.minimum(self.filter.counts(pairs), before) + trust * self.plain(n)) / (before + trust))
+    def look_up(self, now: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(whether each word is frequent, its count); rare words get the least count of a frequent one."""
+        if not len(self.frequent):
+            return np.zeros(len(now), dtype=bool), np.zeros(len(now))
+        spot = np.minimum(np.searchsorted(self.frequent, now), len(self.frequent) - 1)
+        known = self.frequent[spot] == now
+        return known, np.where(known, self.frequent_counts[spot], self.frequent_counts.min()).astype(float)
 
 
-def train(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> tuple[WordPairModel, DataFrame]:
-    """The model of the documents' texts, and the exact counts (key, n) of their words."""
+def train(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> WordPairModel:
+    """The frequent words and pairs of the documents' texts."""
     counts = stored(count_runs(docs), "runs")
     words = counts.filter("length = 1").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     few = words.filter(F.col("n") >= max(total, 1) / settings.max_frequent).toArrow()  # at most max_frequent rows
     keys = few["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    model = WordPairModel(
-        build_filter(counts, total, settings), total, distinct, keys[order], few["n"].to_numpy()[order], settings.trust
-    )
-    return model, words
+    pairs = build_filter(counts.filter("length = 2"), total, settings)
+    return WordPairModel(pairs, total, distinct, keys[order], few["n"].to_numpy()[order], settings.trust)
+
+
+_ROWS = (
+    "row long, key long, word long, word_n long, times long, held_out boolean, "
+    "own struct<doc_id: long, n_tokens: long, known: long, base: double, score: double>"
+)
 
 
 def _scorer(sent: Broadcast):
+    """A row for each text with what its frequent words and pairs say, and one for each other word and pair in it.
+
+    `word` is the rare word itself, or the rare word that ends a pair; `word_n`
+    is the count of a frequent word that ends a pair.
+    """
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, row = sent.value, TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -178,31 +190,44 @@ def _scorer(sent: Broadcast):
                 size = rows.num_rows
                 owners = np.repeat(np.arange(size), np.diff(offsets))
                 per_text = lambda values, of: np.bincount(of, weights=values, minlength=size)
-                spot = np.minimum(np.searchsorted(model.frequent, now), max(len(model.frequent) - 1, 0))
-                known = model.frequent[spot] == now if len(model.frequent) else np.zeros(len(now), dtype=bool)
-                base = np.log10(model.plain(model.frequent_counts[spot[known]]))
-                order = np.lexsort((now[~known], owners[~known]))
-                rare, holder = now[~known][order], owners[~known][order]
-                new = np.ones(len(rare), dtype=bool)
-                new[1:] = (rare[1:] != rare[:-1]) | (holder[1:] != holder[:-1])
+                known, n = model.look_up(now)
+                together = np.zeros(len(now))
+                together[known] = model.filter.counts(pairs[known])
+                together = np.minimum(together, np.minimum(n, np.roll(n, 1)))  # the last token is an end mark, as before the first
+                alone = model.trust * model.plain(n)
+                score = np.where(known, np.log10((together + alone) / (n + model.trust)), 0.0)
+                rare, apart = np.flatnonzero(~known), np.flatnonzero(together == 0)
+                at, key = np.append(rare, apart), np.append(now[rare], pairs[apart])
+                order = np.lexsort((key, owners[at]))
+                at, key = at[order], key[order]
+                new = np.ones(len(at), dtype=bool)
+                new[1:] = (key[1:] != key[:-1]) | (owners[at[1:]] != owners[at[:-1]])
                 first = np.flatnonzero(new)
+                times, at, key = np.diff(np.append(first, len(at))), at[first], key[first]
                 ids = row + np.arange(size)
-                nothing = pa.nulls(len(first))
-                with_rare = lambda own, kind: pa.concat_arrays([pa.array(own).cast(kind), nothing.cast(kind)])
+                own = pa.StructArray.from_arrays(
+                    [
+                        rows.column("doc_id").cast(pa.int64()),
+                        pa.array(np.diff(offsets)),
+                        pa.array(per_text(None, owners[known])),
+                        pa.array(per_text(np.log10(model.plain(n[known])), owners[known])),
+                        pa.array(per_text(score, owners)),
+                    ],
+                    names=["doc_id", "n_tokens", "known", "base", "score"],
+                )
+                nothing = pa.nulls(size, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.append(ids, ids[holder[first]])),
-                        # A text's own row joins nothing; its key only spreads such rows.
-                        pa.array(np.append(mix(ids.astype(np.uint64), 5), rare[first]).view(np.int64)),
-                        pa.array(np.append(np.zeros(size, dtype=np.int64), np.diff(np.append(first, len(rare))))),
-                        pa.concat_arrays([rows.column("doc_id").cast(pa.int64()), nothing.cast(pa.int64())]),
-                        pa.concat_arrays([rows.column("held_out"), nothing.cast(pa.bool_())]),
-                        with_rare(np.diff(offsets), pa.int64()),
-                        with_rare(per_text(None, owners[known]), pa.int64()),
-                        with_rare(per_text(base, owners[known]), pa.float64()),
-                        with_rare(per_text(model.log10(now, pairs), owners), pa.float64()),
+                        pa.array(np.append(ids, ids[owners[at]])),
+                        # A text's own row is counted with nothing; its key only spreads such rows.
+                        pa.array(np.append(mix(ids.astype(np.uint64), 5), key).view(np.int64)),
+                        pa.concat_arrays([nothing, pa.array(now[at].view(np.int64), mask=known[at])]),
+                        pa.concat_arrays([nothing, pa.array(n[at].astype(np.int64), mask=~known[at])]),
+                        pa.array(np.append(np.zeros(size, dtype=np.int64), times)),
+                        rows.column("held_out").take(pa.array(np.append(np.arange(size), owners[at]))),
+                        pa.concat_arrays([own, pa.nulls(len(at), own.type)]),
                     ],
-                    names=["row", "key", "times", "doc_id", "held_out", "n_tokens", "known", "base", "score"],
+                    names=["row", "key", "word", "word_n", "times", "held_out", "own"],
                 )
                 row += size
 
@@ -216,21 +241,26 @@ def score_texts(docs: DataFrame, held_out: F.Column, settings: ModelSettings = M
     train_tokens, base_score (exact single-word counts) and score (the model).
     """
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model, words = train(marked.filter("NOT held_out"), settings)
+    model = train(marked.filter("NOT held_out"), settings)
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    scored = marked.mapInArrow(
-        _scorer(sent),
-        "row long, key long, times long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double",
+    learnt = F.sum(F.when(F.col("held_out"), 0).otherwise(F.col("times"))).over(Window.partitionBy("key"))
+    is_word = F.coalesce(F.col("key") == F.col("word"), F.lit(False))
+    counted = marked.mapInArrow(_scorer(sent), _ROWS).withColumn("n", learnt).withColumn("is_word", is_word)
+    useful = counted.filter("own IS NOT NULL OR is_word OR n > 0").drop("key").repartition("row")
+    of_word = F.max(F.when(F.col("is_word"), F.col("n"))).over(Window.partitionBy("row", "word"))
+    n, times, trust = F.col("n"), F.col("times"), settings.trust
+    plain = lambda count: (count + 0.5) / float(model.total + 0.5 * (model.distinct + 1))
+    # A pair adds to what its last word scores alone; the words before the tokens of a text are the same words again.
+    score = F.when(F.col("is_word"), F.log10(trust * plain(n) / (n + trust))).otherwise(
+        F.log10(1 + n / (trust * plain(F.coalesce("word_n", "of_word"))))
     )
-    joined = scored.join(words, "key", "left")
-    scale = float(model.total + 0.5 * (model.distinct + 1))
-    exact = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / scale)
-    return joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
+    total = lambda own, each: F.max(f"own.{own}") + F.coalesce(F.sum(each), F.lit(0))
+    return useful.withColumn("of_word", of_word).groupBy("row").agg(
+        F.max("own.doc_id").alias("doc_id"),
         F.max("held_out").alias("held_out"),
-        F.max("n_tokens").alias("n_tokens"),
-        (F.max("known") + F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0))).alias("n_known"),
+        F.max("own.n_tokens").alias("n_tokens"),
+        total("known", F.when(F.col("is_word") & (n > 0), times)).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.max("base") + F.sum(exact)).alias("base_score"),
-        F.max("score").alias("score"),
+        total("base", F.when(F.col("is_word"), times * F.log10(plain(n)))).alias("base_score"),
+        total("score", F.when(F.col("own").isNull(), times * score)).alias("score"),
     ).drop("row")

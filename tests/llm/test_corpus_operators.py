@@ -141,6 +141,22 @@ def test_likelihood(spark, corpus):
         assert r.base_score == pytest.approx(expected) and r.score < 0 and r.held_out == (r.doc_id % 5 == 1)
 
 
+@pytest.mark.parametrize(("max_entries", "error"), [(1, 1e-9), (500, 0.05), (1 << 25, 0.05)])
+def test_likelihood_counts_rare_words_and_pairs(spark, corpus, max_entries, error):
+    """However few pairs the filter takes, the others count too; quantised counts may shift a token a little."""
+    docs = spark.createDataFrame(corpus, "doc_id long, text string")
+    settings = language_model.ModelSettings(max_frequent=100, max_entries=max_entries)
+    out = language_model.score_texts(docs, F.col("doc_id") % 5 == 1, settings).collect()
+    tokens = {i: [*WORD.findall((t or "").lower()), None] for i, t in corpus}
+    n = Counter(w for i, _ in corpus if i % 5 != 1 for w in tokens[i])
+    pairs = Counter(p for i, _ in corpus if i % 5 != 1 for p in zip([None, *tokens[i]], tokens[i]))
+    plain = {w: (n[w] + 0.5) / (sum(n.values()) + 0.5 * (len(n) + 1)) for own in tokens.values() for w in own}
+    for r in out:
+        own = tokens[r.doc_id]
+        expected = sum(math.log10((pairs[a, b] + 200 * plain[b]) / (n[a] + 200)) for a, b in zip([None, *own], own))
+        assert r.score == pytest.approx(expected, abs=error * len(own))
+
+
 def test_counts_come_back_from_the_filter(spark):
     import numpy as np
 
