@@ -6,6 +6,10 @@ its links and the elements around it.  Blocks that follow one another, or are
 children of the same element, pay for different labels.  The cheapest
 labelling is a minimum cut, found by maximum flow.
 
+Names such as `with-sidebar` tell what an element has, not what it is.  What
+holds the page's main element or main article is no boilerplate either,
+whatever its name.
+
 Scripts, styles, forms and the head never give blocks.  A null or empty page
 has an empty text.  Broken markup is read as far as it goes; repeated rows are
 read one by one.
@@ -49,6 +53,8 @@ HINTS = {
         -8.0,
     ),
 }
+#: What follows these words in a name is a part of the element, or missing from it.
+HAVING = frozenset("has have having with without no".split())
 BIAS, PER_WORD, MOST_WORDS, LINKED = -0.05, 0.08, 25, -4.0
 NEXT_TO, SAME_PARENT = 0.5, 1.5
 
@@ -66,18 +72,61 @@ class Block:
         return BIAS + PER_WORD * words + LINKED * self.linked / len(self.text) + self.leaning
 
 
-def _leaning(name: str, attributes: str, outer: float) -> float:
+def _hints(names: str) -> Iterator[float]:
+    """What the words of a class, id or role say about the element itself."""
+    for token in names.lower().split():
+        for word in _WORDS.findall(token):
+            if word in HAVING:
+                break
+            if word in HINTS:
+                yield HINTS[word]
+
+
+def _leaning(name: str, attributes: str, outer: float, is_frame: bool) -> float:
     """The leaning inside an element; boilerplate within an article loses the article's bonus."""
     own = 0.0 if name == "header" and outer > 0 else ELEMENTS.get(name, 0.0)  # an article's header holds its title
-    if "=" in attributes and name not in ("body", "html"):
+    if "=" in attributes and name not in ("body", "html") and not is_frame:
         for found in _NAMES.findall(attributes):
-            own += min((HINTS[w] for w in _WORDS.findall("".join(found).lower()) if w in HINTS), default=0.0)
+            own += min(_hints("".join(found)), default=0.0)
     return min(outer, 0.0) + own if own < 0 else outer + own
 
 
+@dataclass
+class Framed:
+    """A main or article element inside elements with names of boilerplate."""
+
+    name: str
+    around: set[int]  # the elements that hold it
+    first: int  # its blocks
+    end: int | None = None
+
+
+def _frame(found: list[Block], framed: list[Framed]) -> set[int]:
+    """The elements around the main element, or around an article with more text than all other content."""
+    size = lambda some: sum(len(b.text) - b.linked for b in some)
+    best = next((f for f in framed if f.name == "main"), None)
+    if not best and framed:
+        best = max(framed, key=lambda f: size(found[f.first : f.end]))
+        if size(found[best.first : best.end]) <= size(b for b in found if b.score() > 0):
+            return set()
+    return best.around if best else set()
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, with references decoded and white space joined."""
+    frame: set[int] = set()
+    while True:
+        found, framed = _read(page, frame)
+        more = _frame(found, framed) - frame
+        if not more:
+            return found
+        frame |= more
+
+
+def _read(page: str, frame: set[int]) -> tuple[list[Block], list[Framed]]:
+    """The text blocks, where names of the elements in `frame` say nothing, and what may show more such elements."""
     out: list[Block] = []
+    framed: dict[int, Framed] = {}
     stack: list[tuple[str, int, float]] = [("", 0, 0.0)]  # (element, number, leaning) from the outside in
     parts: list[str] = []
     linked = dropped = links = number = at = 0
@@ -95,7 +144,9 @@ def blocks(page: str) -> list[Block]:
 
     def pop_to(depth: int) -> None:
         nonlocal dropped, links
-        for name, _, _ in stack[depth:]:
+        for name, which, _ in stack[depth:]:
+            if which in framed:
+                framed[which].end = len(out)
             dropped -= name in DROPPED
             links -= name == "a"
         del stack[depth:]
@@ -137,12 +188,16 @@ def blocks(page: str) -> list[Block]:
             at = end.end() if end else len(page)
             continue
         number += 1
-        stack.append((name, number, _leaning(name, attributes, stack[-1][2])))
+        outer = stack[-1][2]
+        leaning = _leaning(name, attributes, outer, number in frame)
+        if name in ("main", "article") and outer < 0 and leaning > outer and not any(ELEMENTS.get(e[0], 0.0) < 0 for e in stack):
+            framed[number] = Framed(name, {e[1] for e in stack[1:]}, len(out))
+        stack.append((name, number, leaning))
         dropped += name in DROPPED
         links += name == "a"
     add(page[at:])
     close_block()
-    return out
+    return out, list(framed.values())
 
 
 def min_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
