@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saaslens.llm import decontamination, html_text, language_model, mixing, near_duplicates, quality, secrets, tokens, toxicity
+from saaslens.llm import (
+    decontamination, filter_audit, fingerprints, html_text, language_model, mixing, near_duplicates, quality, secrets, tokens, toxicity,
+    vector_codes,
+)
 from saaslens.session import scratch_path
 from saaslens.sources.tables import scan_table
 
@@ -72,3 +75,18 @@ def text_likelihood(spark: SparkSession, source: str) -> DataFrame:
     """The likelihood of every document under a model of four fifths of them, split by a hash of the id."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return language_model.score_texts(scan_table(spark, source, "documents"), held_out)
+
+
+def filter_removals(spark: SparkSession, source: str) -> DataFrame:
+    """What five text filters remove in each language, in every order and on average."""
+    return filter_audit.audit_filters(scan_table(spark, source, "documents"), scan_table(spark, source, "labels"))
+
+
+def close_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in two bits at most."""
+    return fingerprints.close_texts(scan_table(spark, source, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with the error that this makes."""
+    return vector_codes.compress_vectors(scan_table(spark, source, "embeddings"))
