@@ -62,14 +62,14 @@ def repeated_keys(df: DataFrame, keys) -> DataFrame:
     )
 
 
-def build_marts(
+def write_marts(
     spark: SparkSession,
     staged: Namespace | str,
     plans: DataFrame,
     target: Namespace | str,
     period: Period = BUSINESS_PERIOD,
-) -> DataFrame:
-    """Build, write and verify the six mart tables from written staged tables."""
+) -> dict[str, DataFrame]:
+    """Build the six mart tables from written staged tables, write them and open them as written."""
     wh = Warehouse(spark, tables={"plans": plans}, period=period)
     for name in staging.STAGING_OUTPUTS:
         wh.__dict__[name] = scan_table(spark, staged, name)
@@ -78,7 +78,29 @@ def build_marts(
         "activity_month", month_start(F.col("activity_date"))
     )
     write_tables(tables, target, MART_PARTITIONS)
-    written = {name: scan_table(spark, target, name) for name in tables}
+    return {name: scan_table(spark, target, name) for name in tables}
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows of each table."""
+    counts = None
+    for name, df in tables.items():
+        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        counts = c if counts is None else counts.unionByName(c)
+    return counts
+
+
+def build_marts(
+    spark: SparkSession,
+    staged: Namespace | str,
+    plans: DataFrame,
+    target: Namespace | str,
+    period: Period = BUSINESS_PERIOD,
+) -> DataFrame:
+    """Build, write and verify the six mart tables from written staged tables."""
+    written = write_marts(spark, staged, plans, target, period)
     checks = None
     for name, keys in marts.MART_KEYS.items():
         r = repeated_keys(written[name], keys).select(F.lit(name).alias("table_name"), "repeated")
@@ -86,13 +108,7 @@ def build_marts(
     bad = [r["table_name"] for r in checks.where(F.col("repeated") > 0).collect()]
     if bad:
         raise GrainViolation(f"repeated keys in: {', '.join(sorted(bad))}")
-    counts = None
-    for name, df in written.items():
-        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    return row_counts(written)
 
 
 def marts_build(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saaslens.operators import cleaning, eda, profiling
-from saaslens.plans import acquisition, activity, curve_fit, jobs, lifecycle, quality, reporting, retention, revenue
+from saaslens.plans import acquisition, activity, curve_fit, jobs, lifecycle, quality, release, reporting, retention, revenue
 from saaslens.plans import sql_rules as _sql
 from saaslens.plans.model import BUSINESS_PERIOD, Warehouse
 from saaslens.session import scratch_path
@@ -528,6 +528,11 @@ def kpi_dashboard_feed(spark, source, target=None) -> DataFrame:
     return scan_table(spark, out, "kpi_dashboard_feed")
 
 
+def release_run(spark, source, store=None) -> DataFrame:
+    """Build, check and release staged tables, marts and metrics feed together; the released row counts."""
+    return release.release_run(spark, source, store or scratch_path(spark, "releases"), BUSINESS_PERIOD)
+
+
 def kpi_consistency_checks(spark, source) -> DataFrame:
     """Cross-checks of the published metrics."""
     return reporting.kpi_consistency_checks(warehouse(spark, source))
