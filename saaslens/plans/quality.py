@@ -58,6 +58,9 @@ TABLE_KEYS = {
     "app_events": "event_id",
 }
 
+# What names a raw row in reports.
+ROW_IDS = {**TABLE_KEYS, "users": "_seq", "sessions": "_seq"}
+
 # Arrival order used to show "the first rows" of each raw table.
 ARRIVAL_ORDER = {
     "users": ("_seq",),
@@ -142,6 +145,18 @@ def _plain_counts(table: str, df: DataFrame, checks) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
+def _value_checks() -> dict[str, list[tuple]]:
+    """Per table, the (column, check, condition) that a row can fail on its own."""
+    checks = {
+        table: [(c, "bad_date", F.col(c).isNotNull() & parse_timestamp(c).isNull()) for c in cols]
+        for table, cols in DATE_COLUMNS.items()
+    }
+    checks["invoices"].append(("amount", "bad_amount", F.col("amount").isNotNull() & parse_amount("amount").isNull()))
+    for table, col in (("users", "user_id"), ("sessions", "session_id"), ("app_events", "user_id")):
+        checks[table].append((col, "null_key", F.col(col).isNull()))
+    return checks
+
+
 def raw_validation_report(tables: Mapping[str, DataFrame], keys=FOREIGN_KEYS) -> DataFrame:
     """Counts of every kind of bad raw value, zero counts included.
 
@@ -149,11 +164,7 @@ def raw_validation_report(tables: Mapping[str, DataFrame], keys=FOREIGN_KEYS) ->
     same for the amount rule; null_key: missing identifiers; repeated_key:
     rows with a key minus distinct keys; orphan: dangling references.
     """
-    plain = {table: [(c, "bad_date", F.col(c).isNotNull() & parse_timestamp(c).isNull()) for c in cols] for table, cols in DATE_COLUMNS.items()}
-    plain["invoices"].append(("amount", "bad_amount", F.col("amount").isNotNull() & parse_amount("amount").isNull()))
-    for table, col in (("users", "user_id"), ("sessions", "session_id"), ("app_events", "user_id")):
-        plain[table].append((col, "null_key", F.col(col).isNull()))
-    frames = [_plain_counts(table, tables[table], checks) for table, checks in plain.items()]
+    frames = [_plain_counts(table, tables[table], checks) for table, checks in _value_checks().items()]
     for table, col in TABLE_KEYS.items():
         agg = tables[table].where(F.col(col).isNotNull()).agg(
             (F.count(F.lit(1)) - F.count_distinct(col)).alias("violations")
@@ -167,6 +178,38 @@ def raw_validation_report(tables: Mapping[str, DataFrame], keys=FOREIGN_KEYS) ->
     return _union(frames)
 
 
+def _failing(table: str, df: DataFrame, checks) -> DataFrame:
+    """A row for each (column, check, condition) that a raw row fails, from one pass over the table."""
+    failed = [
+        F.when(fails, F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check"), F.col(column).cast("string").alias("raw_value")))
+        for column, check, fails in checks
+        if column in df.columns
+    ]
+    return df.select(
+        F.lit(table).alias("table_name"), F.col(ROW_IDS[table]).alias("row_id"), F.explode(F.array_compact(F.array(*failed))).alias("f")
+    ).select("table_name", "f.column_name", "f.check", "row_id", "f.raw_value")
+
+
+def raw_failing_rows(tables: Mapping[str, DataFrame], keys=FOREIGN_KEYS) -> DataFrame:
+    """The raw rows behind the validation report, once for each column and check that they fail.
+
+    Of repeated keys every row is listed, the first included.  Failing keys are
+    found among key counts first; raw rows are then only tested for being among them.
+    """
+    frames = [_failing(table, tables[table], checks) for table, checks in _value_checks().items()]
+    for table, col in TABLE_KEYS.items():
+        repeated = _key_counts(tables[table], col).where("n > 1").select(F.col("k").alias(col))
+        frames.append(_failing(table, tables[table].join(repeated, col, "left_semi"), [(col, "repeated_key", F.lit(True))]))
+    for fk in keys:
+        child, parent = tables[fk.child_table], tables[fk.parent_table]
+        known = parent.select(F.col(fk.parent_column).alias("k")).where("k IS NOT NULL").distinct()
+        dangling = _key_counts(child, fk.child_column).join(known, "k", "left_anti").select(F.col("k").alias(fk.child_column))
+        frames.append(
+            _failing(fk.child_table, child.join(dangling, fk.child_column, "left_semi"), [(fk.child_column, "orphan", F.lit(True))])
+        )
+    return _union(frames)
+
+
 def raw_profile_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Shapes, NULL counts, amount classes, distinct statuses and negative amounts.
 

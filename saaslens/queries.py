@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saaslens.operators import cleaning, eda, profiling
-from saaslens.plans import acquisition, activity, curve_fit, jobs, lifecycle, quality, release, reporting, retention, revenue
+from saaslens.plans import (
+    acquisition, activity, attribution, curve_fit, history, jobs, lifecycle, quality, recognition, release, reporting, retention, revenue,
+    survival,
+)
 from saaslens.plans import sql_rules as _sql
 from saaslens.plans.model import BUSINESS_PERIOD, Warehouse
 from saaslens.session import scratch_path
@@ -184,6 +187,13 @@ def raw_validation_report(spark, source) -> DataFrame:
     return quality.raw_validation_report(load_tables(spark, source, RAW))
 
 
+def raw_failing_rows(spark, source, target=None) -> DataFrame:
+    """Every raw row that fails a validation check, written as a table for whoever mends the source."""
+    out = target or scratch_path(spark, "quarantine")
+    write_table(quality.raw_failing_rows(load_tables(spark, source, RAW)), out, "raw_failing_rows")
+    return scan_table(spark, out, "raw_failing_rows")
+
+
 def check_relationships(spark, source) -> DataFrame:
     """Foreign-key health of the raw tables."""
     return quality.check_relationships(load_tables(spark, source, RAW))
@@ -590,6 +600,40 @@ def mrr_by_channel(spark, source) -> DataFrame:
     return revenue.mrr_by_channel(wh.fact_invoice, wh.dim_user, wh.period)
 
 
+def subscription_survival(spark, source) -> DataFrame:
+    """How long subscriptions last on each plan."""
+    wh = warehouse(spark, source)
+    return survival.subscription_survival(wh.fact_subscription, wh.period)
+
+
+def churn_reasons(spark, source) -> DataFrame:
+    """Monthly churn by plan, tenure and billing cycle."""
+    wh = warehouse(spark, source)
+    return survival.churn_reasons(wh.fact_subscription, wh.fact_invoice, wh.period)
+
+
+def revenue_recognition(spark, source) -> DataFrame:
+    """Revenue billed, earned and still owed as service per month."""
+    wh = warehouse(spark, source)
+    return recognition.revenue_recognition(wh.fact_invoice, wh.period)
+
+
+def channel_attribution(spark, source) -> DataFrame:
+    """Revenue per channel by first touch, last touch and equal shares."""
+    wh = warehouse(spark, source)
+    return attribution.channel_attribution(wh.dim_user, wh.stg_sessions, wh.fact_invoice)
+
+
+def user_history(spark, source) -> DataFrame:
+    """Each user's versions of signup day and region."""
+    return history.user_history(scan_table(spark, source, "users"))
+
+
+def app_visits(spark, source) -> DataFrame:
+    """Visits to the app, half an hour of silence apart."""
+    return history.app_visits(scan_table(spark, source, "app_events"))
+
+
 # -- SQL statements of the simple jobs, used by tests ----------------------------
 
 SCAN_APP_EVENTS_SQL = "SELECT * FROM app_events"
