@@ -19,6 +19,7 @@ from saaslens.plans import (
     acquisition, activity, attribution, curve_fit, history, jobs, lifecycle, quality, recognition, release, reporting, retention, revenue,
     survival,
 )
+from saaslens.plans import churn_forecast as churn
 from saaslens.plans import sql_rules as _sql
 from saaslens.plans.model import BUSINESS_PERIOD, Warehouse
 from saaslens.session import scratch_path
@@ -612,6 +613,12 @@ def churn_reasons(spark, source) -> DataFrame:
     return survival.churn_reasons(wh.fact_subscription, wh.fact_invoice, wh.period)
 
 
+def churn_forecast(spark, source) -> DataFrame:
+    """The chance that each live subscription churns in the last month of the period."""
+    wh = warehouse(spark, source)
+    return churn.churn_forecast(wh.fact_subscription, wh.fact_invoice, wh.stg_events, wh.period.last_month, wh.period)
+
+
 def revenue_recognition(spark, source) -> DataFrame:
     """Revenue billed, earned and still owed as service per month."""
     wh = warehouse(spark, source)
