@@ -38,6 +38,8 @@ KEYWORDS = {
     "jwt": ("eyj",),
     "private_key": ("-----begin ",),
 }
+_WEB = r"[\w-]+"  # characters of web-safe base 64
+_WEB_RUN = re.compile(_WEB, re.A)
 PATTERNS = {
     "assign": re.compile(
         r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
@@ -46,7 +48,7 @@ PATTERNS = {
     "hex": re.compile(r"[0-9a-f]{%d,}" % HEX_RUN),
     "github": re.compile(r"gh[pousr]_[0-9A-Za-z]{36}(?![0-9A-Za-z])"),
     "npm": re.compile(r"npm_[0-9A-Za-z]{36}(?![0-9A-Za-z])"),
-    "jwt": re.compile(r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", re.A),
+    "jwt": re.compile(rf"eyJ{_WEB}\.eyJ{_WEB}\.{_WEB}", re.A),
     "private_key": re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END (?:[A-Z]+ )*PRIVATE KEY-----"),
 }
 _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
@@ -65,7 +67,7 @@ def _is_jwt(found: re.Match) -> bool:
     head = found[0].split(".")[0]
     try:
         return "alg" in json.loads(base64.urlsafe_b64decode(head + "=" * (-len(head) % 4)))
-    except (ValueError, binascii.Error, TypeError):
+    except (ValueError, binascii.Error, TypeError, RecursionError):  # the last for deeply nested junk
         return False
 
 
@@ -101,10 +103,14 @@ def find_spans(text: str, has_hex_run: bool = True) -> list[tuple[int, int, int]
     # U+0130 alone turns into two characters when lower-cased, which would shift positions.
     for last, (kind, back) in _automaton().iter(text.replace("İ", "_").lower()):
         start = last - back
-        if start >= free[kind] and (match := PATTERNS[kind].match(text, start)):
+        if start < free[kind]:
+            continue
+        if match := PATTERNS[kind].match(text, start):
             free[kind] = match.end()
             if VALID[kind](match):
                 found.append((start, KINDS.index(kind), match.end()))
+        elif kind == "jwt":  # what must follow the first part is missing, so later starts in it fail too
+            free[kind] = _WEB_RUN.match(text, start).end()
     if has_hex_run:
         found += [(m.start(), KINDS.index("hex"), m.end()) for m in PATTERNS["hex"].finditer(text)]
     return sorted(found)
