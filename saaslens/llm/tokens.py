@@ -7,7 +7,8 @@ renumbering the files.  Token ids are dictionary-encoded, ids and offsets are
 delta-encoded, row groups are small and pages carry their minima and maxima:
 a reader that wants a few documents, or only the offsets, skips the rest.
 
-A null text counts as empty and yields the end id alone; empty tables give
+A special token's name inside a text becomes that token, as in the tokenizers
+library itself.  A null text counts as empty and yields the end id alone; empty tables give
 empty files.  Repeated or null document ids are kept as they are, nulls first.
 Other input columns are ignored.
 """
@@ -15,12 +16,14 @@ Other input columns are ignored.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,22 +41,23 @@ FILE_OPTIONS = {
     "parquet.page.row.count.limit": "1000",
 }
 _STORED = "doc_id long, part int, part_start long, n_tokens long, tokens array<int>"
-_PIECES = 5000
+_PIECES = 5000  # encoded in one call
+_REMEMBERED = 500_000  # pieces, about 15 MB
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str):
-    """The tokenizer and the number of text bytes behind each of its ids."""
+    """The tokenizer, the number of text bytes behind each of its ids, and a pattern of its special tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # a special token's name inside a text is plain text
     vocabulary = tokenizer.get_vocab()
     widths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
     for token, at in vocabulary.items():
         widths[at] = len(token)  # byte-level vocabularies write one character per byte
-    return tokenizer, widths
+    special = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    return tokenizer, widths, special
 
 
 def _byte_class(*members: int | range) -> np.ndarray:
@@ -80,42 +84,73 @@ def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def encode(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, joined, and the offset of each text's first id.
+class Encoder:
+    """Encodes texts and remembers the ids of the pieces they are made of.
 
-    Equal pieces of text have equal ids, so each distinct piece of the batch
-    is encoded once and its ids are copied to every place where it occurs.
+    Equal pieces of text have equal ids, so a piece is encoded when it is first
+    met and its ids are copied to every place where it occurs.
     """
-    tokenizer, widths = _tokenizer(definition)
-    data, offsets = text_bytes(texts)
-    if not len(data):
-        return np.empty(0, dtype=np.int32), np.zeros(len(offsets), dtype=np.int64)
-    starts = _piece_starts(data, offsets)
-    ends = np.append(starts[1:], len(data))
-    _, sample, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    pieces = [raw[s:e].decode() for s, e in zip(starts[sample].tolist(), ends[sample].tolist(), strict=True)]
-    ids = np.concatenate([
-        np.array(
-            tokenizer.encode_batch_fast([pieces[i : i + _PIECES]], is_pretokenized=True, add_special_tokens=False)[0].ids,
-            dtype=np.int32,
-        )
-        for i in range(0, len(pieces), _PIECES)
-    ])
-    piece_ends = np.cumsum(ends[sample] - starts[sample])
-    bounds = np.concatenate([[0], np.searchsorted(np.cumsum(widths[ids]), piece_ends) + 1])
-    counts = np.diff(bounds)[which]
-    after = np.cumsum(counts)
-    at = np.repeat(bounds[:-1][which] - (after - counts), counts) + np.arange(after[-1])
-    return ids[at], np.append(0, after)[np.searchsorted(starts, offsets)]
+
+    def __init__(self, definition: str):
+        self.tokenizer, self.widths, self.special = _tokenizer(definition)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys = np.empty(0, dtype=np.uint64)  # hashes of pieces, sorted
+        self.starts = self.counts = np.empty(0, dtype=np.int64)  # where each piece's ids lie in `ids`
+        self.ids = np.empty(0, dtype=np.int32)
+
+    def _learn(self, keys: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
+        pieces = [raw[s:e].decode() for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
+        new = [
+            self.tokenizer.encode_batch_fast([pieces[i : i + _PIECES]], is_pretokenized=True, add_special_tokens=False)[0].ids
+            for i in range(0, len(pieces), _PIECES)
+        ]
+        ids = np.concatenate([np.array(part, dtype=np.int32) for part in new])
+        bounds = np.append(0, np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum(ends - starts)) + 1)
+        every = np.concatenate([self.keys, keys])
+        order = np.argsort(every)
+        self.starts = np.concatenate([self.starts, len(self.ids) + bounds[:-1]])[order]
+        self.counts = np.concatenate([self.counts, np.diff(bounds)])[order]
+        self.keys, self.ids = every[order], np.concatenate([self.ids, ids])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, joined, and the offset of each text's first id."""
+        if self.special and pc.any(marked := pc.fill_null(pc.match_substring_regex(texts, self.special), False)).as_py():
+            return self._encode_marked(texts, marked)
+        data, offsets = text_bytes(texts)
+        if not len(data):
+            return np.empty(0, dtype=np.int32), np.zeros(len(offsets), dtype=np.int64)
+        starts = _piece_starts(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        hashes = span_hashes(data, starts, ends)
+        keys, sample = np.unique(hashes, return_index=True)
+        if len(self.keys) > _REMEMBERED:
+            self._forget()
+        unknown = ~np.isin(keys, self.keys, assume_unique=True)
+        if unknown.any():
+            self._learn(keys[unknown], data.tobytes(), starts[sample[unknown]], ends[sample[unknown]])
+        which = np.searchsorted(self.keys, hashes)
+        counts = self.counts[which]
+        after = np.cumsum(counts)
+        at = np.repeat(self.starts[which] - (after - counts), counts) + np.arange(after[-1])
+        return self.ids[at], np.append(0, after)[np.searchsorted(starts, offsets)]
+
+    def _encode_marked(self, texts: pa.Array, marked: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Texts that hold a special token's name are encoded as a whole: there it is one id."""
+        ids, offsets = self.encode(pc.if_else(marked, None, texts))
+        parts = np.split(ids, offsets[1:-1])
+        for i in np.flatnonzero(marked.to_numpy(zero_copy_only=False)):
+            parts[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, dtype=np.int32)
+        return np.concatenate(parts), np.append(0, np.cumsum([len(part) for part in parts]))
 
 
 def _encoder(definition: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, written = TaskContext.get().partitionId(), 0
+        part, written, encoder = TaskContext.get().partitionId(), 0, Encoder(definition)
         for batch in batches:
-            for rows in slices(batch, size=16 * BLOCK):
-                ids, offsets = encode(rows.column("text"), definition)
+            for rows in slices(batch, size=2 * BLOCK):  # a few bytes of text take a hundred while they are encoded
+                ids, offsets = encoder.encode(rows.column("text"))
                 ids = np.insert(ids, offsets[1:], end_id)
                 offsets = offsets + np.arange(len(offsets))
                 yield pa.RecordBatch.from_arrays(
