@@ -12,8 +12,10 @@ known about what follows the first word.
 
 Beside the model, counts of single words give a plain baseline.  Words frequent
 enough to be few are looked up in the task.  Every occurrence of any other word
-or pair, those seen once included, is sent to one place by its key and counted
-there; none of them is frequent enough to overload one.
+or pair, those seen once included, is sent to one place and counted there: a
+pair by its own key, or by that of its last word if that word is rare, so that
+both counts meet.  No key is frequent enough to overload its place.  What comes
+of it is added up by text.
 
 A null text counts as empty: it has the end mark as its only token.  Documents
 are scored one by one, repeated rows included.
@@ -27,15 +29,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saaslens.llm.bundles import SCHEMA, bucket_of, bundle, unbundle
 from saaslens.llm.storage import stored
 from saaslens.llm.words import BLOCK, mix, slices, split_words
 
 _END = np.uint64(0x5EED0F7E47E4D000)
 _PAIR = np.uint64(0x9FB21C651E98DF25)
 _PART = 1 << 17  # 64-bit words in a part of the filter
+_BUCKET = 1_000_000  # tokens that are counted in one place
+_TEXT, _PAIR_ONLY, _RARE_WORD, _SCORE, _SCORE_AND_BASE = range(5)  # kinds of records
 
 
 @dataclass(frozen=True)
@@ -56,21 +61,35 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return now, mix(before * _PAIR + now), offsets
 
 
-def count_runs(docs: DataFrame) -> DataFrame:
-    """(length, key, n): how often each word and each pair occurs; pairs seen once never enter a filter and are left out."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """(key, n): how often each word occurs."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, size=8 * BLOCK):
-                for length, keys in enumerate(tokens(rows.column("text"))[:2], 1):
-                    key, n = np.unique(keys, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(key), length, dtype=np.int8)), pa.array(key.view(np.int64)), pa.array(n)],
-                        names=["length", "key", "n"],
-                    )
+                key, n = np.unique(tokens(rows.column("text"))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    counted = docs.select("text").mapInArrow(run, "length tinyint, key long, n long")
-    return counted.groupBy("length", "key").agg(F.sum("n").alias("n")).filter("length = 1 OR n > 1")
+    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
+    """(key, n) of the pairs that occur twice or more; a filter takes no others."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, size=8 * BLOCK):
+                key, n = np.unique(tokens(rows.column("text"))[1], return_counts=True)
+                yield bundle(0, bucket_of(key, buckets), [key, n])
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys, n = unbundle(rows, 0, (np.uint64, np.int64))
+        key, which = np.unique(keys, return_inverse=True)
+        total = np.bincount(which, weights=n).astype(np.int64)
+        often = total > 1
+        return pa.table({"key": key[often].view(np.int64), "n": total[often]})
+
+    return docs.select("text").mapInArrow(run, SCHEMA).groupBy("bucket").applyInArrow(add, "key long, n long")
 
 
 @dataclass
@@ -159,27 +178,31 @@ class WordPairModel:
 
 def train(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> WordPairModel:
     """The frequent words and pairs of the documents' texts."""
-    counts = stored(count_runs(docs), "runs")
-    words = counts.filter("length = 1").select("key", "n")
+    words = stored(count_words(docs), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     few = words.filter(F.col("n") >= max(total, 1) / settings.max_frequent).toArrow()  # at most max_frequent rows
     keys = few["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    pairs = build_filter(counts.filter("length = 2"), total, settings)
+    pairs = build_filter(stored(count_pairs(docs, total // _BUCKET + 1), "pairs"), total, settings)
     return WordPairModel(pairs, total, distinct, keys[order], few["n"].to_numpy()[order], settings.trust)
 
 
-_ROWS = (
-    "row long, key long, word long, word_n long, times long, held_out boolean, "
-    "own struct<doc_id: long, n_tokens: long, known: long, base: double, score: double>"
-)
+def _added_up(ids: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Each text once, with the sums of its values."""
+    text, which = np.unique(ids, return_inverse=True)
+    return [text, *(np.bincount(which, weights=v, minlength=len(text)) for v in values)]
+
 
+def _home(ids: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which a text's values meet; neighbours share one."""
+    return bucket_of(mix((ids >> 10).astype(np.uint64)), buckets)
 
-def _scorer(sent: Broadcast):
-    """A row for each text with what its frequent words and pairs say, and one for each other word and pair in it.
 
-    `word` is the rare word itself, or the rare word that ends a pair; `word_n`
-    is the count of a frequent word that ends a pair.
+def _scorer(sent: Broadcast, buckets: int):
+    """What the frequent words and pairs say of each text, and a record for every other token.
+
+    A text is known by a number, whose last bits say whether it is held out and
+    whether it lacks an id.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,44 +219,62 @@ def _scorer(sent: Broadcast):
                 together = np.minimum(together, np.minimum(n, np.roll(n, 1)))  # the last token is an end mark, as before the first
                 alone = model.trust * model.plain(n)
                 score = np.where(known, np.log10((together + alone) / (n + model.trust)), 0.0)
-                rare, apart = np.flatnonzero(~known), np.flatnonzero(together == 0)
-                at, key = np.append(rare, apart), np.append(now[rare], pairs[apart])
-                order = np.lexsort((key, owners[at]))
-                at, key = at[order], key[order]
-                new = np.ones(len(at), dtype=bool)
-                new[1:] = (key[1:] != key[:-1]) | (owners[at[1:]] != owners[at[:-1]])
-                first = np.flatnonzero(new)
-                times, at, key = np.diff(np.append(first, len(at))), at[first], key[first]
-                ids = row + np.arange(size)
-                own = pa.StructArray.from_arrays(
-                    [
-                        rows.column("doc_id").cast(pa.int64()),
-                        pa.array(np.diff(offsets)),
-                        pa.array(per_text(None, owners[known])),
-                        pa.array(per_text(np.log10(model.plain(n[known])), owners[known])),
-                        pa.array(per_text(score, owners)),
-                    ],
-                    names=["doc_id", "n_tokens", "known", "base", "score"],
-                )
-                nothing = pa.nulls(size, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.append(ids, ids[owners[at]])),
-                        # A text's own row is counted with nothing; its key only spreads such rows.
-                        pa.array(np.append(mix(ids.astype(np.uint64), 5), key).view(np.int64)),
-                        pa.concat_arrays([nothing, pa.array(now[at].view(np.int64), mask=known[at])]),
-                        pa.concat_arrays([nothing, pa.array(n[at].astype(np.int64), mask=~known[at])]),
-                        pa.array(np.append(np.zeros(size, dtype=np.int64), times)),
-                        rows.column("held_out").take(pa.array(np.append(np.arange(size), owners[at]))),
-                        pa.concat_arrays([own, pa.nulls(len(at), own.type)]),
-                    ],
-                    names=["row", "key", "word", "word_n", "times", "held_out", "own"],
-                )
+                doc_id = rows.column("doc_id").cast(pa.int64())
+                flags = rows.column("held_out").to_numpy(zero_copy_only=False) * 1 + doc_id.is_null().to_numpy(zero_copy_only=False) * 2
+                ids = (row + np.arange(size)) * 4 + flags
+                own = [ids, doc_id.fill_null(0).to_numpy(), np.diff(offsets), per_text(None, owners[known]) * 1.0]
+                own += [per_text(np.log10(model.plain(n[known])), owners[known]), per_text(score, owners)]
+                yield bundle(_TEXT, _home(ids, buckets), own)
+                apart, rare = np.flatnonzero(known & (together == 0)), np.flatnonzero(~known)
+                apart, rare = apart[np.argsort(pairs[apart])], rare[np.argsort(now[rare])]
+                yield bundle(_PAIR_ONLY, bucket_of(pairs[apart], buckets), [pairs[apart], ids[owners[apart]], n[apart].astype(np.int64)])
+                yield bundle(_RARE_WORD, bucket_of(now[rare], buckets), [now[rare], ids[owners[rare]], pairs[rare]])
                 row += size
 
     return run
 
 
+def _count_and_score(plain, trust: float, buckets: int):
+    """Count the tokens that meet in a bucket and add up by text what the counts say."""
+
+    def learnt(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        which = np.unique(keys, return_inverse=True)[1]
+        return np.bincount(which, weights=ids & 1 == 0)[which] if len(keys) else np.zeros(0)
+
+    def run(rows: pa.Table) -> pa.Table:
+        pairs, pair_ids, word_n = unbundle(rows, _PAIR_ONLY, (np.uint64, np.int64, np.int64))
+        words, word_ids, ended = unbundle(rows, _RARE_WORD, (np.uint64, np.int64, np.uint64))
+        # A pair adds to what its last word scores alone; the words before the tokens of a text are the same words again.
+        of_pairs = np.log10(1 + learnt(pairs, pair_ids) / (trust * plain(word_n)))
+        n = learnt(words, word_ids)
+        alone = trust * plain(n)
+        of_words = np.log10(alone / (n + trust)) + np.log10(1 + learnt(ended, word_ids) / alone)
+        sums = [
+            _added_up(pair_ids, of_pairs),
+            _added_up(word_ids, of_words, np.log10(plain(n)), n > 0),
+        ]
+        parts = [bundle(kind, _home(c[0], buckets), c) for kind, c in zip((_SCORE, _SCORE_AND_BASE), sums, strict=True)]
+        texts = rows.filter(pa.array(rows["kind"].to_numpy() == _TEXT))
+        return pa.concat_tables([texts, pa.Table.from_batches(parts)])
+
+    return run
+
+
+def _finish(rows: pa.Table) -> pa.Table:
+    """The texts of a bucket with everything that was found about them."""
+    ids, doc_id, n_tokens, known, base, score = unbundle(rows, _TEXT, (np.int64, np.int64, np.int64, *[np.float64] * 3))
+    order = np.argsort(ids)
+    for kind, count in ((_SCORE, 1), (_SCORE_AND_BASE, 3)):
+        of, *found = unbundle(rows, kind, (np.int64, *[np.float64] * count))
+        at = order[np.searchsorted(ids, of, sorter=order)]
+        for total, more in zip((score, base, known), found):
+            total += np.bincount(at, weights=more, minlength=len(ids))
+    return pa.table({
+        "doc_id": pa.array(doc_id, mask=ids & 2 > 0), "held_out": ids & 1 > 0, "n_tokens": n_tokens,
+        "n_known": np.rint(known).astype(np.int64), "base_score": base, "score": score,
+    })
+
+
 def score_texts(docs: DataFrame, held_out: F.Column, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """One row per document, scored by a model learnt from those that are not held out.
 
@@ -242,25 +283,15 @@ def score_texts(docs: DataFrame, held_out: F.Column, settings: ModelSettings = M
     """
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     model = train(marked.filter("NOT held_out"), settings)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    learnt = F.sum(F.when(F.col("held_out"), 0).otherwise(F.col("times"))).over(Window.partitionBy("key"))
-    is_word = F.coalesce(F.col("key") == F.col("word"), F.lit(False))
-    counted = marked.mapInArrow(_scorer(sent), _ROWS).withColumn("n", learnt).withColumn("is_word", is_word)
-    useful = counted.filter("own IS NOT NULL OR is_word OR n > 0").drop("key").repartition("row")
-    of_word = F.max(F.when(F.col("is_word"), F.col("n"))).over(Window.partitionBy("row", "word"))
-    n, times, trust = F.col("n"), F.col("times"), settings.trust
-    plain = lambda count: (count + 0.5) / float(model.total + 0.5 * (model.distinct + 1))
-    # A pair adds to what its last word scores alone; the words before the tokens of a text are the same words again.
-    score = F.when(F.col("is_word"), F.log10(trust * plain(n) / (n + trust))).otherwise(
-        F.log10(1 + n / (trust * plain(F.coalesce("word_n", "of_word"))))
+    sent, buckets = docs.sparkSession.sparkContext.broadcast(model), model.total // _BUCKET + 1
+    total, distinct = model.total, model.distinct
+    plain = lambda n: (n + 0.5) / (total + 0.5 * (distinct + 1))
+    counted = marked.mapInArrow(_scorer(sent, buckets), SCHEMA).groupBy("bucket").applyInArrow(
+        _count_and_score(plain, settings.trust, buckets), SCHEMA
+    )
+    scored = counted.groupBy("bucket").applyInArrow(
+        _finish, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    )
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"
     )
-    total = lambda own, each: F.max(f"own.{own}") + F.coalesce(F.sum(each), F.lit(0))
-    return useful.withColumn("of_word", of_word).groupBy("row").agg(
-        F.max("own.doc_id").alias("doc_id"),
-        F.max("held_out").alias("held_out"),
-        F.max("own.n_tokens").alias("n_tokens"),
-        total("known", F.when(F.col("is_word") & (n > 0), times)).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        total("base", F.when(F.col("is_word"), times * F.log10(plain(n)))).alias("base_score"),
-        total("score", F.when(F.col("own").isNull(), times * score)).alias("score"),
-    ).drop("row")

@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from saaslens.llm import language_model, mixing, near_duplicates, toxicity, urls
+from saaslens.llm import bundles, language_model, mixing, near_duplicates, toxicity, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -157,6 +157,25 @@ def test_likelihood_counts_rare_words_and_pairs(spark, corpus, max_entries, erro
         assert r.score == pytest.approx(expected, abs=error * len(own))
 
 
+def test_likelihood_of_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert language_model.score_texts(docs, F.col("doc_id") % 5 == 1).count() == 0
+    only = spark.createDataFrame([(1, "all is held out"), (None, "no id")], docs.schema)
+    found = {r.doc_id: (r.n_tokens, r.n_known, r.held_out) for r in language_model.score_texts(only, F.lit(True)).collect()}
+    assert found == {1: (5, 0, True), None: (3, 0, True)}
+
+
+def test_bundled_records_come_back():
+    import numpy as np
+    import pyarrow as pa
+
+    keys = np.sort(np.random.default_rng(3).integers(0, 2**64, 1000, dtype=np.uint64))
+    rows = pa.Table.from_batches([bundles.bundle(1, bundles.bucket_of(keys, 7), [keys, keys * 0.5]), bundles.bundle(0, keys[:0], [])])
+    assert rows["bucket"].to_pylist() == list(range(7))
+    back, halves = bundles.unbundle(rows, 1, (np.uint64, np.float64))
+    assert (back == keys).all() and (halves == keys * 0.5).all() and not len(bundles.unbundle(rows, 2, (np.int64,))[0])
+
+
 def test_counts_come_back_from_the_filter(spark):
     import numpy as np
 
