@@ -1,120 +1,131 @@
 """Exploratory statistics: summaries, outlier fences, category shares, correlations.
 
-Exact quartiles interpolate linearly at position ``(n - 1) * q``, as the usual
-definition does.  Values are counted in parallel and dealt into ranges; only
-the few ranges that hold a wanted position are sorted, so no task sees all
-distinct values.
+Values are counted once and the counts are stored; all statistics of a column
+come from that much smaller table.  Exact quartiles interpolate linearly at
+position ``(n - 1) * q``, as the usual definition does.  Distinct values are
+dealt into ranges, and only the few ranges that hold a wanted position are
+sorted, so no task sees all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import ceil, floor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saaslens.session import scratch_path
 
-def _union(frames):
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+RANGES = 256
 
 
-RANGES = 256
+def count_values(columns: Mapping[str, DataFrame]) -> DataFrame:
+    """(column_name, value, n): how often each value of the named columns occurs, NULLs left out, as a stored table.
+
+    ``columns`` maps a name to a DataFrame whose ``value`` column holds the observations.
+    """
+    values = None
+    for name, df in columns.items():
+        v = df.select(F.lit(name).alias("column_name"), F.col("value").cast("double").alias("value")).where("value IS NOT NULL")
+        values = v if values is None else values.unionByName(v)
+    counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    path = scratch_path(values.sparkSession, "value-counts")
+    counted.write.parquet(path)
+    return values.sparkSession.read.schema(counted.schema).parquet(path)
 
 
-def exact_quantiles(df: DataFrame, probabilities: Sequence[float], ranges: int = RANGES) -> DataFrame:
-    """One row with the array ``q``: the exact quantiles of ``value``, NULLs ignored.
+def column_quantiles(counted: DataFrame, probabilities: Sequence[float], ranges: int = RANGES) -> dict[str, list[float]]:
+    """The exact quantiles of every column with values.
 
     The limits of the ranges are approximate, which changes only how evenly
     the distinct values are spread, never the result.
     """
-    values = (
-        df.select(F.col("value").cast("double").alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
-    limits = values.agg(F.percentile_approx("value", shares, 100 * ranges).alias("l")).scalar()
+    limits = counted.groupBy("column_name").agg(F.percentile_approx("value", shares, 100 * ranges).alias("limits"))
     at_or_below = F.size(F.filter("limits", lambda limit: limit <= F.col("value")))
-    ranged = values.withColumn("limits", limits).select("value", "n", at_or_below.alias("range"))
-
-    by_range = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row a range
-    upto = ranged.groupBy("range").agg(F.sum("n").alias("rows")).withColumn("upto", F.sum("rows").over(by_range))
-    total = values.agg(F.sum("n")).scalar()
-    places = [(total - 1) * F.lit(float(q)) for q in probabilities]
-    ranks = [side(p) for p in places for side in (F.floor, F.ceil)]
-    held = F.lit(False)
-    for rank in ranks:
-        held = held | ((F.col("upto") - F.col("rows") <= rank) & (rank < F.col("upto")))
-    wanted = upto.where(held).select("range", (F.col("upto") - F.col("rows")).alias("before"))
-
-    in_range = Window.partitionBy("range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = ranged.join(wanted, "range").withColumn("upto", F.col("before") + F.sum("n").over(in_range))
-    found = placed.agg(*[F.min(F.when(F.col("upto") > rank, F.col("value"))).alias(f"v{i}") for i, rank in enumerate(ranks)])
-    quantiles = []
-    for i, place in enumerate(places):
-        low, high = F.col(f"v{2 * i}"), F.col(f"v{2 * i + 1}")
-        part = place - F.floor(place)
-        quantiles.append(F.when(low == high, low).otherwise(low * (1 - part) + high * part))
-    return found.select(F.array(*quantiles).alias("q"))
+    ranged = counted.join(limits, "column_name").select("column_name", at_or_below.alias("range"), "value", "n")
+    sizes = ranged.groupBy("column_name", "range").agg(F.sum("n").alias("n")).orderBy("column_name", "range").collect()
+
+    places, wanted = {}, []
+    for name in {r["column_name"] for r in sizes}:
+        own = [r for r in sizes if r["column_name"] == name]
+        places[name] = [(sum(r["n"] for r in own) - 1) * q for q in probabilities]
+        ranks, before = {side(p) for p in places[name] for side in (floor, ceil)}, 0
+        for r in own:
+            held = [rank for rank in ranks if before <= rank < before + r["n"]]
+            if held:
+                wanted.append((name, r["range"], before, held))
+            before += r["n"]
+    if not wanted:
+        return {}
+    chosen = counted.sparkSession.createDataFrame(wanted, "column_name string, range int, before long, ranks array<long>")
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("column_name", "range").orderBy("value"))
+    placed = ranged.join(chosen, ["column_name", "range"]).withColumn("upto", upto)
+    here = F.filter("ranks", lambda rank: (F.col("upto") - F.col("n") <= rank) & (rank < F.col("upto")))
+    at = {(r["column_name"], r["rank"]): r["value"] for r in placed.select("column_name", F.explode(here).alias("rank"), "value").collect()}
+
+    def value(name: str, place: float) -> float:
+        low, high, part = at[name, floor(place)], at[name, ceil(place)], place - floor(place)
+        return low if low == high else low * (1 - part) + high * part
+
+    return {name: [value(name, place) for place in own] for name, own in places.items()}
 
 
-def numeric_summary(columns: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, sample stddev, min, quartiles and max per named value column.
+def exact_quantiles(df: DataFrame, probabilities: Sequence[float], ranges: int = RANGES) -> DataFrame:
+    """One row with the array ``q``: the exact quantiles of ``value``, NULLs ignored."""
+    found = column_quantiles(count_values({"value": df}), probabilities, ranges)
+    return df.sparkSession.createDataFrame([(found.get("value", [None] * len(probabilities)),)], "q array<double>")
 
-    ``columns`` maps a name to a DataFrame whose ``value`` column holds the
-    observations (NULLs ignored).
-    """
-    frames = []
-    for name, df in columns.items():
-        v = F.col("value").cast("double")
-        moments = df.agg(
-            F.count(v).alias("value_count"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("stddev"),
-            F.min(v).alias("min_value"),
-            F.max(v).alias("max_value"),
-        )
-        frames.append(
-            moments.withColumn("q", exact_quantiles(df, (0.25, 0.5, 0.75)).scalar()).select(
-                F.lit(name).alias("column_name"),
-                "value_count",
-                "mean",
-                F.when(F.col("value_count") >= 2, F.col("stddev")).alias("stddev"),
-                "min_value",
-                F.col("q")[0].alias("q1"),
-                F.col("q")[1].alias("median"),
-                F.col("q")[2].alias("q3"),
-                "max_value",
-            )
-        )
-    return _union(frames)
+
+def _per_column(columns: Mapping[str, DataFrame], counted: DataFrame, quantiles: dict[str, list[float]], names: Sequence[str]) -> DataFrame:
+    """One row per column, those without values included, with its quantiles under the given names."""
+    rows = [(name, *quantiles.get(name, [None] * len(names))) for name in columns]
+    return counted.sparkSession.createDataFrame(rows, "column_name string" + "".join(f", {n} double" for n in names))
+
+
+def numeric_summary(columns: Mapping[str, DataFrame]) -> DataFrame:
+    """Count, mean, sample stddev, min, quartiles and max per named value column."""
+    counted = count_values(columns)
+    quartiles = _per_column(columns, counted, column_quantiles(counted, (0.25, 0.5, 0.75)), ("q1", "median", "q3"))
+    v, n = F.col("value"), F.col("n")
+    moments = counted.groupBy("column_name").agg(
+        F.sum("n").alias("value_count"), (F.sum(v * n) / F.sum("n")).alias("mean"), F.min(v).alias("min_value"), F.max(v).alias("max_value")
+    )
+    spread = (
+        counted.join(moments.select("column_name", "mean"), "column_name")
+        .groupBy("column_name")
+        .agg((F.sum(n * (v - F.col("mean")) ** 2)).alias("squares"))
+    )
+    return quartiles.join(moments, "column_name", "left").join(spread, "column_name", "left").select(
+        "column_name",
+        F.coalesce("value_count", F.lit(0)).cast("bigint").alias("value_count"),
+        "mean",
+        F.when(F.col("value_count") >= 2, F.sqrt(F.col("squares") / (F.col("value_count") - 1))).alias("stddev"),
+        "min_value",
+        "q1",
+        "median",
+        "q3",
+        "max_value",
+    )
 
 
 def outlier_profile(columns: Mapping[str, DataFrame], k: float = 1.5) -> DataFrame:
     """Tukey fences ``Q1 - k IQR`` and ``Q3 + k IQR`` and the counts outside them."""
-    frames = []
-    for name, df in columns.items():
-        v = F.col("value").cast("double")
-        quartiles = exact_quantiles(df, (0.25, 0.75)).select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
-        iqr = F.col("q3") - F.col("q1")
-        fences = quartiles.select(
-            "q1", "q3", iqr.alias("iqr"), (F.col("q1") - k * iqr).alias("lower_fence"), (F.col("q3") + k * iqr).alias("upper_fence")
-        )
-        found = df.withColumn("fences", fences.select(F.struct("*")).scalar()).agg(
-            F.count(v).alias("non_null_count"),
-            F.count_if(v < F.col("fences.lower_fence")).alias("below_count"),
-            F.count_if(v > F.col("fences.upper_fence")).alias("above_count"),
-        )
-        frames.append(
-            found.withColumn("fences", fences.select(F.struct("*")).scalar()).select(
-                F.lit(name).alias("column_name"), "non_null_count", "fences.*", "below_count", "above_count"
-            )
-        )
-    return _union(frames)
+    counted = count_values(columns)
+    iqr = F.col("q3") - F.col("q1")
+    fences = _per_column(columns, counted, column_quantiles(counted, (0.25, 0.75)), ("q1", "q3")).select(
+        "column_name", "q1", "q3", iqr.alias("iqr"), (F.col("q1") - k * iqr).alias("lower_fence"), (F.col("q3") + k * iqr).alias("upper_fence")
+    )
+    rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+    outside = fences.join(counted, "column_name", "left").groupBy("column_name").agg(
+        rows(F.lit(True)).alias("non_null_count"),
+        rows(F.col("value") < F.col("lower_fence")).alias("below_count"),
+        rows(F.col("value") > F.col("upper_fence")).alias("above_count"),
+    )
+    return fences.join(outside, "column_name").select(
+        "column_name", "non_null_count", "q1", "q3", "iqr", "lower_fence", "upper_fence", "below_count", "above_count"
+    )
 
 
 def distribution(
