@@ -16,8 +16,8 @@ depends on neighbouring rows or on how the data is partitioned.
 
 The rule is built from JVM expressions only (a character-set trim, ordered
 ``rlike`` layout checks, fixed-position rearrangement and the string to
-``timestamp_ntz`` cast), so it stays inside whole-stage code generation and
-does not depend on the session time zone.
+``timestamp_ntz`` cast), so no Python runs and the result does not depend on
+the session time zone.
 """
 
 from __future__ import annotations

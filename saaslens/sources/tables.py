@@ -63,13 +63,16 @@ def scan_table(spark: SparkSession, source: Namespace | str, name: str) -> DataF
     return spark.read.parquet(ns.path(name))
 
 
-def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+def read_existing(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
     """The Parquet data under ``path``, or None if the path does not exist.
 
-    Every other failure is raised: data that cannot be read is not missing.
+    ``base`` names the folder of the whole table if the path leads to some of
+    its partitions, whose columns are then kept.  Every other failure is
+    raised: data that cannot be read is not missing.
     """
+    reader = spark.read.option("basePath", base) if base else spark.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None

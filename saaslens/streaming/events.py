@@ -8,14 +8,17 @@ losing or repeating input.
 
 * :func:`stage_events_stream`: the staging rules applied row by row.
 * :func:`dedup_events_stream`: each event once, its earliest copy.  The
-  delivered output itself is the record of seen ids; each batch consults
-  only its last three days (the longest a re-send can trail), so older ids
-  are never read again.
+  delivered output itself is the record of seen ids.  It lies in a folder for
+  each day of arrival, and a batch opens only those of the last three days
+  (the longest a re-send can trail).
 * :func:`daily_active_users_stream` / :func:`event_counts_stream`: the
   lateness rule is applied exactly, row by row, against ``received_at``.
   Each batch stores the distinct keys of its on-time rows.  A window closes
   when the collector's clock, the largest ``received_at`` seen, passes its
-  deadline, and is then counted and emitted once.  Files may overlap in time:
+  deadline, and is then counted and emitted once.  Keys lie in a folder for each
+  day on which windows close; a batch opens only the folders of windows that
+  close with it, so it takes as long after a year as on the first day.  Keys of
+  closed windows are kept for the final counts, because files may overlap in time:
   an on-time row that is read after its window closed is kept with the keys
   and reported as late, so the final counts never depend on how the log was
   cut into files.
@@ -27,6 +30,7 @@ The clock is ``received_at``, never the device clock that stamps
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,23 +104,40 @@ def stage_events_stream(
     return _sink(staged.select(*EVENT_COLUMNS), where, available_now)
 
 
+def _write_batch(rows: DataFrame, path: str, day: str, batch_id: int) -> None:
+    """Write a batch's rows by day, replacing what an earlier try of the same batch has written."""
+    numbered = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", day)
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day, "batch_id").parquet(path)
+
+
+def _read_days(spark: SparkSession, path: str, day: str, first: date, last: date) -> DataFrame | None:
+    """What earlier batches have written for the days from first to last; other folders are not even listed."""
+    days = ",".join(str(first + timedelta(days=i)) for i in range((last - first).days + 1))
+    return read_existing(spark, f"{path}/{day}={{{days}}}", base=path)
+
+
 def _deliver_new_events(sink: str, horizon_hours: int):
     """The per-batch step of :func:`dedup_events_stream` (runs on the driver, work on executors)."""
+    day = "received_day"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         first = first_by(batch, ["event_id"], [F.col("received_at").asc(), *[F.col(c).asc_nulls_last() for c in EVENT_COLUMNS]])
-        earliest = first.agg(F.min("received_at")).first()[0]
-        if earliest is None:
-            return
-        delivered = read_existing(spark, sink)
-        if delivered is not None:
-            recent = delivered.where(
-                (F.col("batch_id") < batch_id)
-                & (F.col("received_at") >= F.lit(earliest) - F.expr(f"INTERVAL {horizon_hours} HOURS"))
-            ).select("event_id")
-            first = first.join(recent, "event_id", "left_anti")
-        first.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        first = first.withColumn(day, F.to_date(utc_wallclock("received_at"))).persist()
+        try:
+            earliest, from_day, to_day = first.agg(F.min("received_at"), F.min(day), F.max(day)).first()
+            if earliest is None:
+                return
+            since = from_day - timedelta(days=horizon_hours // 24 + 1)
+            delivered, new = _read_days(batch.sparkSession, sink, day, since, to_day), first
+            if delivered is not None:
+                recent = delivered.where(
+                    (F.col("batch_id") < batch_id)
+                    & (F.col("received_at") >= F.lit(earliest) - F.expr(f"INTERVAL {horizon_hours} HOURS"))
+                ).select("event_id")
+                new = first.join(recent, "event_id", "left_anti")
+            _write_batch(new.select(*EVENT_COLUMNS, day), sink, day, batch_id)
+        finally:
+            first.unpersist()
 
     return deliver
 
@@ -161,26 +182,38 @@ def _count_windows(sink: str, window: list[str], member: str):
     number and replaces them when it is retried.
     """
 
+    day, keys_at = "deadline_day", f"{sink}/keys"
+
+    def clock_before(spark: SparkSession, batch_id: int):
+        """The collector's clock after the last batch; only if that left none are all earlier ones read."""
+        last = read_existing(spark, f"{sink}/clock/batch_id={batch_id - 1}")
+        if last is None:
+            every = read_existing(spark, f"{sink}/clock")
+            last = every.where(F.col("batch_id") < batch_id) if every is not None else None
+        return last.agg(F.max("clock")).first()[0] if last is not None else None
+
     def count(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = batch.agg(F.max("received_utc").alias("clock")).first()[0]
-        clocks = read_existing(spark, f"{sink}/clock")
-        earlier = clocks.where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0] if clocks else None
+        latest = batch.agg(F.max("received_utc")).first()[0]
         if latest is None:
             return
+        earlier = clock_before(spark, batch_id)
         clock = max(latest, earlier or latest)
         on_time = batch.where(F.col("received_utc") < F.col("deadline"))
-        keys = on_time.select(*window, member, "deadline").distinct().withColumn("deadline_day", F.to_date("deadline"))
-        keys.hint("rebalance", "deadline_day").write.mode("overwrite").partitionBy("deadline_day").parquet(f"{sink}/keys/batch_id={batch_id}")
-
-        open_before = F.lit(True) if earlier is None else F.col("deadline") > F.lit(earlier)
-        day_open = F.lit(True) if earlier is None else F.col("deadline_day") >= F.to_date(F.lit(earlier))
-        known = spark.read.option("basePath", f"{sink}/keys").parquet(f"{sink}/keys/batch_id=*").where(F.col("batch_id") <= batch_id)
-        per_window = lambda df: df.groupBy(*window).agg(F.count_distinct(member).alias("members"))
-        closing = known.where(day_open & open_before & (F.col("deadline") <= F.lit(clock)))
-        per_window(closing).write.mode("overwrite").parquet(f"{sink}/closed/batch_id={batch_id}")
-        late = known.where((F.col("batch_id") == batch_id) & ~open_before)
-        per_window(late).write.mode("overwrite").parquet(f"{sink}/late/batch_id={batch_id}")
+        keys = on_time.select(*window, member, "deadline").distinct().withColumn(day, F.to_date("deadline")).persist()
+        try:
+            first_day = keys.agg(F.min(day)).first()[0] if earlier is None else earlier.date()
+            _write_batch(keys, keys_at, day, batch_id)
+            per_window = lambda df: df.groupBy(*window).agg(F.count_distinct(member).alias("members"))
+            open_before = F.lit(True) if earlier is None else F.col("deadline") > F.lit(earlier)
+            known = _read_days(spark, keys_at, day, first_day, clock.date()) if first_day and first_day <= clock.date() else None
+            closing = (keys if known is None else known.where(F.col("batch_id") <= batch_id)).where(
+                open_before & (F.col("deadline") <= F.lit(clock))
+            )
+            per_window(closing).write.mode("overwrite").parquet(f"{sink}/closed/batch_id={batch_id}")
+            per_window(keys.where(~open_before)).write.mode("overwrite").parquet(f"{sink}/late/batch_id={batch_id}")
+        finally:
+            keys.unpersist()
         now = spark.range(1).select(F.lit(clock).alias("clock"))
         now.write.mode("overwrite").parquet(f"{sink}/clock/batch_id={batch_id}")
 
