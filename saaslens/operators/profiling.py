@@ -43,8 +43,8 @@ def table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _half_up_tenths(count: Column, total: Column) -> Column:
-    """100 * count / total rounded half away from zero to one decimal, exactly."""
-    tenths = F.floor((F.lit(2000) * count + total) / (F.lit(2) * total))
+    """100 * count / total rounded half away from zero to one decimal, exactly; NULL if total is 0."""
+    tenths = F.floor(F.try_divide(F.lit(2000) * count + total, F.lit(2) * total))
     return (tenths / 10.0).cast("double")
 
 

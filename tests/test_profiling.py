@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from saaslens import queries as q
+from saaslens.operators import profiling
 from saaslens.plans.quality import FOREIGN_KEYS
 
 NAMES = ("users", "sessions", "plans", "subscriptions", "invoices", "app_events")
@@ -135,3 +136,8 @@ def test_schema_profile(spark, odd):
     raw_events = prof[(prof.stage == "raw") & (prof.table_name == "app_events")].sort_values("position")
     assert list(raw_events.column_name) == ["event_id", "user_id", "event_date", "event_name", "received_at"]
     assert list(raw_events.data_type) == ["bigint", "bigint", "string", "string", "timestamp"]
+
+
+def test_null_profile_of_an_empty_table(spark):
+    rows = profiling.null_profile({"t": spark.createDataFrame([], "a int, b string")}, only_missing=False).collect()
+    assert sorted(tuple(r) for r in rows) == [("t", "a", 0, None), ("t", "b", 0, None)]
