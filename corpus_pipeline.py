@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, source), where `source` is the folder of the
 tables, and returns the documents for the next one.  The last one returns a
 row per document in the token files.
+
+Documents without text fail the quality rules.  Of equal rows one is left, and
+of near duplicates the one with the smallest id; a document without an id stays
+only if no near duplicate has one.  An empty table gives empty token files.
+Further columns are carried along as they are.
 """
 
 from __future__ import annotations
