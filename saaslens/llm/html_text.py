@@ -157,9 +157,12 @@ def _read(page: str, frame: set[int]) -> tuple[list[Block], list[Framed]]:
             parts.append(text)
             linked += len(text) if links else 0
 
-    while found := _TAG.search(page, at):
+    last = page.rfind(">") + 1  # no tag ends later, and looking for one from every "<" would take long
+    while found := _TAG.search(page, at, last):
         add(page[at : found.start()])
         at = found.end()
+        if at == last and found[0].startswith("<!--") and not found[0].endswith("-->"):
+            at = len(page)  # a comment without an end
         closing, name, attributes = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
         if not name:
             continue
@@ -195,7 +198,7 @@ def _read(page: str, frame: set[int]) -> tuple[list[Block], list[Framed]]:
         stack.append((name, number, leaning))
         dropped += name in DROPPED
         links += name == "a"
-    add(page[at:])
+    add(page[at:].split("<!--", 1)[0])
     close_block()
     return out, list(framed.values())
 
@@ -204,37 +207,43 @@ def min_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bo
     """For each node, whether it ends up on the source's side of a minimum cut.
 
     A node's score is its capacity from the source if positive, else to the
-    sink.  Edges work both ways.  Flow goes along shortest paths from nodes
-    with supply left to the nearest node with demand left.
+    sink.  Edges work both ways.  One node after the other sends what it can
+    supply along shortest paths to nodes with demand left.  Once it reaches none
+    any more, neither does anything that it reaches: these nodes are settled on
+    the source's side, and later searches pass them by.
     """
     near: list[dict[int, float]] = [{} for _ in scores]
     for a, b, capacity in edges:
         near[a][b] = near[a].get(b, 0.0) + capacity
         near[b][a] = near[b].get(a, 0.0) + capacity
-    left = list(scores)
-    while True:
-        came = {i: -1 for i, s in enumerate(left) if s > 1e-9}
-        queue, sink = deque(came), -1
-        while queue and sink < 0:
-            a = queue.popleft()
-            for b, capacity in near[a].items():
-                if capacity > 1e-9 and b not in came:
-                    came[b] = a
-                    if left[b] < -1e-9:
-                        sink = b
-                        break
-                    queue.append(b)
-        if sink < 0:
-            return [i in came for i in range(len(scores))]
-        path = [sink]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(left[path[-1]], -left[sink], *(near[a][b] for b, a in zip(path, path[1:])))
-        left[path[-1]] -= flow
-        left[sink] += flow
-        for b, a in zip(path, path[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
+    left, settled = list(scores), [False] * len(scores)
+    for start in range(len(scores)):
+        while left[start] > 1e-9 and not settled[start]:
+            came = {start: -1}
+            queue, sink = deque(came), -1
+            while queue and sink < 0:
+                a = queue.popleft()
+                for b, capacity in near[a].items():
+                    if capacity > 1e-9 and b not in came and not settled[b]:
+                        came[b] = a
+                        if left[b] < -1e-9:
+                            sink = b
+                            break
+                        queue.append(b)
+            if sink < 0:
+                for i in came:
+                    settled[i] = True
+                break
+            path = [sink]
+            while came[path[-1]] >= 0:
+                path.append(came[path[-1]])
+            flow = min(left[start], -left[sink], *(near[a][b] for b, a in zip(path, path[1:])))
+            left[start] -= flow
+            left[sink] += flow
+            for b, a in zip(path, path[1:]):
+                near[a][b] -= flow
+                near[b][a] += flow
+    return settled
 
 
 def main_text(page: str | None) -> str:
