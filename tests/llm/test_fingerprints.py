@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from saaslens.llm.fingerprints import Closeness, close_pairs, close_texts
+from saaslens.llm.fingerprints import REFERENCES, Closeness, close_pairs, close_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,8 +70,6 @@ def test_pairs_within_a_cell():
     base = rng.integers(0, 2**63, 40, dtype=np.uint64)
     prints = np.concatenate([base, base ^ np.uint64(1 << 9), base ^ np.uint64(5), base ^ np.uint64(7)])
     cells = np.tile(np.arange(40) % 3, 4)
-    from saaslens.llm.fingerprints import REFERENCES
-
     order = np.lexsort((np.bitwise_count(prints ^ REFERENCES[0]), cells))
     prints, cells = prints[order], cells[order]
     a, b = close_pairs(cells, prints, Closeness().bits)

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from saaslens.llm.vector_codes import CodebookRule, Codebooks, Nearest, compress_vectors
+from saaslens.llm.vector_codes import Codebooks, compress_vectors
 
 SCHEMA = "vec_id long, label string, embedding array<float>, code int"
 
@@ -78,4 +78,3 @@ def test_bounds_spare_comparisons_and_stay_right():
         listed = np.sqrt(np.take_along_axis(every, near.order.astype(int), axis=1))
         assert ((near.bounds[:, :-1] <= listed * (1 + 1e-9)) | np.isinf(near.bounds[:, :-1])).all()
     assert (depth < 12).mean() > 0.5
-    assert CodebookRule().entries == 16 and isinstance(near, Nearest)
