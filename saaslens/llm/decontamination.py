@@ -1,20 +1,25 @@
 """Find benchmark test items that leaked into documents, edited copies included.
 
-Runs of three words that a test item shares with a document are seeds, however
-common they are, so that a copy is found in any number of documents.  Where at
-least two seeds of an item lie close together, the item is aligned with the
-words around them by the Smith-Waterman method, which forgives changed, missing
-and added words.  The score is the best local alignment's, as a share of the
-item's words.  Places with too few of the item's words to reach the least score
-are not aligned.
+An item is aligned with a document's words by the Smith-Waterman method, which
+forgives changed, missing and added words: a match counts 1, any edit -1.  The
+score is the best local alignment's, as a share of the item's words.
+
+Only places that share rare seeds are aligned.  Seeds are pairs of neighbouring
+words.  An alignment scoring S has S more matches than edits, and each edit parts at
+most one pair of matches, so at least S - 1 of the item's pairs stay intact.  Of an item of L words, any
+L - S + n pairs therefore include n that a copy must share, and the rarest ones
+are taken, counted over all documents.  The choice saves work and loses no copy,
+whatever the number of documents that hold it.
 
 Test items travel to the tasks in blocks of bounded size, and every block is
 compared with all documents.  Documents are never shuffled, so a passage that
 many of them share makes no task larger.
 
-A null or wordless text matches nothing.  Items of fewer than `min_item_words`
-words cannot be told from chance and match nothing.  Repeated documents and
-repeated items each give rows of their own.
+A null or wordless text matches nothing.  Items of fewer than `whole_below`
+words count only where all their words stand in a row, as parts of them are
+everyday phrases, and a single word matches nothing.  Repeated documents and
+repeated items each give rows of their own.  Without documents or items there
+are no leaks.
 """
 
 from __future__ import annotations
@@ -26,29 +31,40 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saaslens.llm.words import WordBatch, slices, split_words
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    seed_words: int = 3
-    min_seeds: int = 2
-    min_item_words: int = 8
     min_score: float = 0.5
+    whole_below: int = 8  # items of fewer words must be there in full
+    shared_seeds: int = 3  # rare pairs that a place must share to be aligned, if the least score asks for as many
     block_chars: int = 8_000_000
     max_hits: int = 1 << 22  # seeds found at once, unless one text has more
 
 
 @dataclass
 class ItemBlock:
-    """Test items and the seeds that point into them, ordered by hash."""
+    """Test items, what each must score, and the pairs of words that point to them, ordered by hash."""
 
     ids: list
     words: list[np.ndarray]
+    least: np.ndarray
+    shared: np.ndarray
     hashes: np.ndarray
     item: np.ndarray
-    place: np.ndarray
+
+    def keep_rarest(self, counts: np.ndarray) -> None:
+        """Keep as many pairs of each item as must include the shared ones; `counts` has an entry for each pair."""
+        size = np.array([len(w) for w in self.words])
+        order = np.lexsort((self.hashes, counts, self.item))
+        item = self.item[order]
+        rank = np.arange(len(item)) - np.searchsorted(item, item)
+        order = order[rank < (size - self.least + self.shared)[item]]
+        kept = np.unique(np.rec.fromarrays([self.hashes[order], self.item[order]], names="hash,item"))
+        self.hashes, self.item = kept["hash"].copy(), kept["item"].copy()
 
 
 def _lower_words(texts: pa.Array) -> WordBatch:
@@ -57,13 +73,15 @@ def _lower_words(texts: pa.Array) -> WordBatch:
 
 
 def item_block(ids: list, texts: list[str | None], rules: LeakRules) -> ItemBlock:
+    """The items with all their pairs of words."""
     found = _lower_words(pa.array(texts, pa.string()))
-    at, hashes = found.ngrams(rules.seed_words)
+    at, hashes = found.ngrams(2)
     item = np.searchsorted(found.first, at, side="right") - 1
-    enough = found.counts[item] >= rules.min_item_words
-    order = np.argsort(hashes[enough], kind="stable")
-    at, item, hashes = at[enough][order], item[enough][order], hashes[enough][order]
-    return ItemBlock(ids, np.split(found.hashes, found.first[1:-1]), hashes, item, at - found.first[item])
+    order = np.argsort(hashes, kind="stable")
+    size = found.counts
+    least = np.where(size < rules.whole_below, size, np.ceil(size * rules.min_score - 1e-9).astype(np.int64))
+    shared = np.clip(least - 1, 1, rules.shared_seeds)
+    return ItemBlock(ids, np.split(found.hashes, found.first[1:-1]), least, shared, hashes[order], item[order])
 
 
 def _blocks(items: DataFrame, rules: LeakRules) -> Iterator[ItemBlock]:
@@ -79,6 +97,28 @@ def _blocks(items: DataFrame, rules: LeakRules) -> Iterator[ItemBlock]:
         yield item_block(ids, texts, rules)
 
 
+def _pair_counts(docs: DataFrame, hashes: np.ndarray) -> np.ndarray:
+    """How often each of the given pairs of words, which are in order, stands in the documents."""
+    distinct, back = np.unique(hashes, return_inverse=True)
+    sent = docs.sparkSession.sparkContext.broadcast(distinct)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = sent.value
+        total = np.zeros(len(wanted), dtype=np.int64)
+        for batch in batches:
+            for rows in slices(batch):
+                pairs = _lower_words(rows.column("text")).ngrams(2)[1]
+                at = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
+                total += np.bincount(at[wanted[at] == pairs], minlength=len(wanted))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["pair", "n"])
+
+    found = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(distinct), dtype=np.int64)
+    counts[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return counts[back]
+
+
 def may_match(item: np.ndarray, words: np.ndarray, least: float) -> bool:
     """Whether an alignment can score `least` or more, judged by how many of the item's words lie together.
 
@@ -103,12 +143,38 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def _places(words: WordBatch, at: np.ndarray, item: np.ndarray, block: ItemBlock) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, first seed, last seed) of the places where enough seeds of an item lie close together."""
+    size = np.array([len(w) for w in block.words])
+    owner = np.searchsorted(words.first, at, side="right") - 1
+    order = np.lexsort((at, item, owner))
+    at, item, owner = at[order], item[order], owner[order]
+    close = np.zeros(len(at) + 1, dtype=np.int64)  # +1 where a close run of seeds starts, -1 behind its end
+    for n in np.unique(block.shared[item]).tolist():
+        first = np.flatnonzero(block.shared[item] == n)
+        first = first[first + n <= len(at)]
+        last = first + n - 1
+        same = (owner[first] == owner[last]) & (item[first] == item[last])
+        first = first[same & (at[last] - at[first] <= 2 * size[item[first]])]
+        close[first] += 1
+        close[first + n] -= 1
+    kept = np.cumsum(close[:-1]) > 0
+    at, item, owner = at[kept], item[kept], owner[kept]
+    new = np.ones(len(at), dtype=bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (item[1:] != item[:-1]) | (np.diff(at) > 2 * size[item[1:]])
+    starts = np.flatnonzero(new)
+    ends = np.append(starts, len(at))[1:] - 1
+    return zip(owner[starts].tolist(), item[starts].tolist(), at[starts].tolist(), at[ends].tolist(), strict=True)
+
+
 def _matches(texts: pa.Array, block: ItemBlock, rules: LeakRules) -> Iterator[tuple[int, int, float, int, int]]:
     """(text, item, score, first word, end word) of each item found in each text."""
     words = _lower_words(texts)
-    at, hashes = words.ngrams(rules.seed_words)
-    low, high = np.searchsorted(block.hashes, hashes), np.searchsorted(block.hashes, hashes, side="right")
-    n = high - low
+    at, hashes = words.ngrams(2)
+    low = np.searchsorted(block.hashes, hashes)
+    hit = np.flatnonzero(block.hashes[np.minimum(low, len(block.hashes) - 1)] == hashes)
+    at, low = at[hit], low[hit]
+    n = np.searchsorted(block.hashes, hashes[hit], side="right") - low
     if n.sum() > rules.max_hits and len(texts) > 1:
         half = len(texts) // 2
         yield from _matches(texts[:half], block, rules)
@@ -116,29 +182,16 @@ def _matches(texts: pa.Array, block: ItemBlock, rules: LeakRules) -> Iterator[tu
             yield half + text, *found
         return
     seed = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    at, item, place = np.repeat(at, n), block.item[seed], block.place[seed]
-    owner = np.searchsorted(words.first, at, side="right") - 1
-    order = np.lexsort((at, item, owner))
-    at, item, place, owner = at[order], item[order], place[order], owner[order]
-    size = np.array([len(w) for w in block.words])
-    new = np.ones(len(at), dtype=bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (item[1:] != item[:-1]) | (np.diff(at) > 2 * size[item[1:]])
-    starts = np.flatnonzero(new)
-    ends = np.append(starts[1:], len(at))
-    enough = ends - starts >= rules.min_seeds
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
-    for a, b in zip(starts[enough].tolist(), ends[enough].tolist(), strict=True):
-        if len(np.unique(place[a:b])) < rules.min_seeds:
-            continue
-        text, which = int(owner[a]), int(item[a])
-        wanted, begin = block.words[which], int(words.first[text])
-        left = max(begin, int(at[a]) - 2 * len(wanted))
-        near = words.hashes[left : min(int(words.first[text + 1]), int(at[b - 1]) + 2 * len(wanted))]
-        if not may_match(wanted, near, rules.min_score * len(wanted)):
+    for text, which, first, last in _places(words, np.repeat(at, n), block.item[seed], block):
+        wanted, begin, least = block.words[which], int(words.first[text]), int(block.least[which])
+        left = max(begin, first - 2 * len(wanted))
+        near = words.hashes[left : min(int(words.first[text + 1]), last + 2 * len(wanted))]
+        if not may_match(wanted, near, least):
             continue
         score, end = align(wanted, near)
         share = score / len(wanted)
-        if share >= rules.min_score and share > best.get((text, which), (0.0,))[0]:
+        if score >= least and share > best.get((text, which), (0.0,))[0]:
             back = align(wanted[::-1], near[:end][::-1])[1]
             best[text, which] = (share, left + end - back - begin, left + end - begin)
     for (text, which), found in best.items():
@@ -148,6 +201,7 @@ def _matches(texts: pa.Array, block: ItemBlock, rules: LeakRules) -> Iterator[tu
 def _prepared(docs: DataFrame, items: DataFrame, rules: LeakRules):
     for block in _blocks(items, rules):
         if len(block.hashes):
+            block.keep_rarest(_pair_counts(docs, block.hashes))
             yield docs.sparkSession.sparkContext.broadcast(block)
 
 
