@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from saaslens.operators import cleaning, eda, profiling
 from saaslens.plans import (
     acquisition, activity, attribution, curve_fit, history, jobs, lifecycle, quality, recognition, release, reporting, retention, revenue,
-    survival,
+    survival, value_forecast,
 )
 from saaslens.plans import churn_forecast as churn
 from saaslens.plans import sql_rules as _sql
@@ -619,6 +619,13 @@ def churn_forecast(spark, source) -> DataFrame:
     return churn.churn_forecast(wh.fact_subscription, wh.fact_invoice, wh.stg_events, wh.period.last_month, wh.period)
 
 
+def user_value_forecast(spark, source) -> DataFrame:
+    """What each user is expected to bring in the last quarter of the period, and what came."""
+    wh = warehouse(spark, source)
+    quarter = value_forecast.months_after(wh.period.last_month, 1 - value_forecast.QUARTER)
+    return value_forecast.user_value_forecast(wh.dim_user, wh.stg_subscriptions, wh.stg_invoices, wh.fact_invoice, quarter)
+
+
 def revenue_recognition(spark, source) -> DataFrame:
     """Revenue billed, earned and still owed as service per month."""
     wh = warehouse(spark, source)
