@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from saaslens.functions import normalize_label
 from saaslens.operators.calendar import month_start, week_start
 from saaslens.operators.cleaning import dedup_by_key, first_by
+from saaslens.operators.partitions import deal_out, partitions_for
 from saaslens.plans.sql_rules import label_sql
 from saaslens.plans.staging import (
     STG_EVENTS_SQL,
@@ -172,22 +173,19 @@ def fact_activity(stg_events: DataFrame) -> DataFrame:
     """Distinct events per (user_id, UTC activity_date, event_name).
 
     Rows without a user or a parsed time are left out; copies and re-sends
-    of an event count once.  Counting distinct events shuffles the event ids,
-    spread by user, day, name and id, so the hot integration account fills no
-    single task.
+    of an event count once.  Hardly any event comes twice, so events are dealt
+    by user, day and name before they are counted, in partitions of a bounded
+    number of rows.  The hot integration account is spread over its days.
     """
+    key = ["user_id", "activity_date", "event_name"]
     name = _col_or_null(stg_events, "event_name", "string")
-    return (
-        stg_events.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
-        .select(
-            "user_id",
-            F.to_date("event_date").alias("activity_date"),
-            F.coalesce(name, F.lit("UNKNOWN")).alias("event_name"),
-            "event_id",
-        )
-        .groupBy("user_id", "activity_date", "event_name")
-        .agg(F.count_distinct("event_id").alias("event_count"))
+    events = stg_events.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull()).select(
+        "user_id",
+        F.to_date("event_date").alias("activity_date"),
+        F.coalesce(name, F.lit("UNKNOWN")).alias("event_name"),
+        "event_id",
     )
+    return deal_out(events, key, partitions_for(stg_events)).groupBy(*key).agg(F.count_distinct("event_id").alias("event_count"))
 
 
 def user_days(stg_events: DataFrame) -> DataFrame:
