@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saaslens.functions import normalize_label, parse_timestamp
 from saaslens.operators.cleaning import first_by
+from saaslens.operators.partitions import deal_out, partitions_for
 
 VISIT_GAP = "INTERVAL 30 MINUTES"
 
@@ -44,17 +45,20 @@ def app_visits(events: DataFrame) -> DataFrame:
     time of day are left out.  Events are counted by minute before they are put
     in order, so a heavy account brings a bounded number of rows to its task.
     """
+    partitions = partitions_for(events)
     first = first_by(
-        events.select("event_id", "user_id", "event_date", "received_at"),
+        deal_out(events.select("event_id", "user_id", "event_date", "received_at"), ["event_id"], partitions),
         ["event_id"],
         [F.col("received_at").asc(), F.col("user_id").asc_nulls_last(), F.col("event_date").asc_nulls_last()],
     )
     timed = first.where(F.col("user_id").isNotNull() & _has_time("event_date")).select(
         "user_id", parse_timestamp("event_date").alias("at")
     ).where("at IS NOT NULL")
-    minutes = timed.groupBy("user_id", F.date_trunc("minute", "at").alias("minute")).agg(
+    timed = deal_out(timed.withColumn("minute", F.date_trunc("minute", "at")), ["user_id", "minute"], partitions)
+    minutes = timed.groupBy("user_id", "minute").agg(
         F.min("at").alias("start"), F.max("at").alias("end"), F.count(F.lit(1)).alias("events")
     )
+    minutes = deal_out(minutes, ["user_id"], partitions)
     by_time = Window.partitionBy("user_id").orderBy("start")
     begins = F.coalesce(F.col("start") > F.lag("end").over(by_time) + F.expr(VISIT_GAP), F.lit(True))
     return (

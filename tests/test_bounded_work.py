@@ -45,3 +45,10 @@ def test_activity_deals_events_out_once(raw_events, plan_of):
     fact = marts.fact_activity(staged)
     assert plan_of(fact).count("Exchange hashpartitioning") == 1
     assert sorted(r.event_count for r in fact.collect()) == [10] * 4
+
+
+def test_visits_are_dealt_in_a_set_number_of_partitions(raw_events, plan_of):
+    visits = history.app_visits(raw_events)
+    plan = plan_of(visits)
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 3
+    assert sorted(r.event_count for r in visits.collect()) == [10] * 4
