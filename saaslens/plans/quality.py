@@ -6,9 +6,9 @@
 * ``raw_profile_report``: the post-load profile as one long table.
 * ``date_column_audit``: stored type and first values of each date column.
 
-Dangling references are found after pre-aggregating the child side to one
-row per key value, so a hot key (an integration account producing a tenth of
-all events) crosses the shuffle as a single row with its count.
+References are checked by counting the child and parent rows of each key
+together, before the shuffle and after it, so a hot key (an integration account
+producing a tenth of all events) crosses it as one row with its count per task.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saaslens.functions import parse_amount, parse_timestamp
 from saaslens.operators import profiling
+from saaslens.operators.partitions import deal_out, partitions_for
 
 
 @dataclass(frozen=True)
@@ -85,38 +86,38 @@ def _key_counts(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def orphan_rows(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """One row: child rows whose non-NULL key matches no parent key."""
-    parents = parent.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("k")).distinct()
-    return (
-        _key_counts(child, child_col)
-        .join(parents, "k", "left_anti")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"))
-    )
+def _dealt(df: DataFrame, col: str) -> DataFrame:
+    """The rows with a key, dealt by it; keys that hardly repeat are not worth counting before that."""
+    return deal_out(df.where(F.col(col).isNotNull()), [col], partitions_for(df))
 
 
-def _edge_report(tables: Mapping[str, DataFrame], fk: ForeignKey) -> DataFrame:
-    child = tables[fk.child_table]
-    parent = tables[fk.parent_table]
-    basics = child.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col(fk.child_column).isNull()).alias("null_keys"),
+def reference_counts(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """One row: child rows, those without a key, those whose key no parent has, and keys of several parents."""
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    rows = child.select(F.col(child_col).alias("k"), one.alias("children"), none.alias("parents")).unionAll(
+        parent.select(F.col(parent_col).alias("k"), none.alias("children"), one.alias("parents"))
     )
-    dup_parents = (
-        _key_counts(parent, fk.parent_column)
-        .agg(F.count_if(F.col("n") > 1).alias("duplicate_parent_keys"))
+    keys = rows.groupBy("k").agg(F.sum("children").alias("children"), F.sum("parents").alias("parents"))
+    has_key = F.col("k").isNotNull()
+    children = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("children"))), F.lit(0)).cast("bigint")
+    return keys.agg(
+        children(F.lit(True)).alias("child_rows"),
+        children(~has_key).alias("null_keys"),
+        children(has_key & (F.col("parents") == 0)).alias("orphan_rows"),
+        F.count_if(has_key & (F.col("parents") > 1)).alias("duplicate_parent_keys"),
     )
-    orphans = orphan_rows(child, fk.child_column, parent, fk.parent_column)
-    # Three one-row summaries side by side (the other two as scalar subqueries).
-    return basics.select(
+
+
+def _edge_report(tables: Mapping[str, DataFrame], fk: ForeignKey) -> DataFrame:
+    return reference_counts(tables[fk.child_table], fk.child_column, tables[fk.parent_table], fk.parent_column).select(
         F.lit(fk.child_table).alias("child_table"),
         F.lit(fk.child_column).alias("child_column"),
         F.lit(fk.parent_table).alias("parent_table"),
         F.lit(fk.parent_column).alias("parent_column"),
-        F.col("child_rows").cast("bigint"),
-        F.col("null_keys").cast("bigint"),
-        orphans.select("orphan_rows").scalar().alias("orphan_rows"),
-        dup_parents.select(F.col("duplicate_parent_keys").cast("bigint")).scalar().alias("duplicate_parent_keys"),
+        "child_rows",
+        "null_keys",
+        "orphan_rows",
+        "duplicate_parent_keys",
     )
 
 
@@ -166,12 +167,10 @@ def raw_validation_report(tables: Mapping[str, DataFrame], keys=FOREIGN_KEYS) ->
     """
     frames = [_plain_counts(table, tables[table], checks) for table, checks in _value_checks().items()]
     for table, col in TABLE_KEYS.items():
-        agg = tables[table].where(F.col(col).isNotNull()).agg(
-            (F.count(F.lit(1)) - F.count_distinct(col)).alias("violations")
-        )
-        frames.append(_check_row(table, col, "repeated_key", agg))
+        copies = _key_counts(_dealt(tables[table], col), col).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations"))
+        frames.append(_check_row(table, col, "repeated_key", copies))
     for fk in keys:
-        o = orphan_rows(tables[fk.child_table], fk.child_column, tables[fk.parent_table], fk.parent_column)
+        o = reference_counts(tables[fk.child_table], fk.child_column, tables[fk.parent_table], fk.parent_column)
         frames.append(
             _check_row(fk.child_table, fk.child_column, "orphan", o.select(F.col("orphan_rows").alias("violations")))
         )
@@ -193,13 +192,13 @@ def _failing(table: str, df: DataFrame, checks) -> DataFrame:
 def raw_failing_rows(tables: Mapping[str, DataFrame], keys=FOREIGN_KEYS) -> DataFrame:
     """The raw rows behind the validation report, once for each column and check that they fail.
 
-    Of repeated keys every row is listed, the first included.  Failing keys are
+    Of repeated keys every row is listed, the first included.  Dangling keys are
     found among key counts first; raw rows are then only tested for being among them.
     """
     frames = [_failing(table, tables[table], checks) for table, checks in _value_checks().items()]
     for table, col in TABLE_KEYS.items():
-        repeated = _key_counts(tables[table], col).where("n > 1").select(F.col("k").alias(col))
-        frames.append(_failing(table, tables[table].join(repeated, col, "left_semi"), [(col, "repeated_key", F.lit(True))]))
+        rows = _dealt(tables[table], col).withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(col)))
+        frames.append(_failing(table, rows.where("__copies > 1"), [(col, "repeated_key", F.lit(True))]))
     for fk in keys:
         child, parent = tables[fk.child_table], tables[fk.parent_table]
         known = parent.select(F.col(fk.parent_column).alias("k")).where("k IS NOT NULL").distinct()

@@ -52,3 +52,11 @@ def test_visits_are_dealt_in_a_set_number_of_partitions(raw_events, plan_of):
     plan = plan_of(visits)
     assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 3
     assert sorted(r.event_count for r in visits.collect()) == [10] * 4
+
+
+def test_references_read_each_table_once(spark, plan_of):
+    child = spark.range(6).select(F.when(F.col("id") > 0, F.col("id")).alias("k"))
+    parent = spark.range(1, 4).unionAll(spark.range(3, 4))
+    counts = quality.reference_counts(child, "k", parent, "id")
+    assert plan_of(counts).count("Range (") == 3
+    assert counts.first().asDict() == {"child_rows": 6, "null_keys": 1, "orphan_rows": 2, "duplicate_parent_keys": 1}
