@@ -60,3 +60,18 @@ def test_references_read_each_table_once(spark, plan_of):
     counts = quality.reference_counts(child, "k", parent, "id")
     assert plan_of(counts).count("Range (") == 3
     assert counts.first().asDict() == {"child_rows": 6, "null_keys": 1, "orphan_rows": 2, "duplicate_parent_keys": 1}
+
+
+def test_repeated_keys_are_counted_after_dealing_them_out(raw_events, plan_of):
+    none = raw_events.limit(0)
+    tables = {
+        "users": none.selectExpr("user_id", "event_date AS signup_date"),
+        "sessions": none.selectExpr("event_id AS session_id", "event_date AS session_date"),
+        "subscriptions": none.selectExpr("event_id AS subscription_id", "event_date AS start_date"),
+        "invoices": none.selectExpr("event_id AS invoice_id", "event_date AS invoice_date", "'1' AS amount"),
+        "app_events": raw_events.unionAll(raw_events.limit(3)),
+    }
+    report = quality.raw_validation_report(tables, keys=())
+    assert "REPARTITION_BY_NUM" in plan_of(report)
+    repeated = {r.table_name: r.violations for r in report.where("check = 'repeated_key'").collect()}
+    assert repeated == {"users": 0, "sessions": 0, "subscriptions": 0, "invoices": 0, "app_events": 3}
