@@ -43,10 +43,13 @@ def csv_path(root: str, name: str) -> str:
 
 
 def write_csv(df: DataFrame, root: str, name: str) -> None:
-    """Export a table as headered CSV files under ``<root>/<name>.csv``."""
+    """Export a table as headered, gzipped CSV files under ``<root>/<name>.csv``.
+
+    A CSV file is read by one task in any case, so compression costs no parallelism.
+    """
     (
         df.write.mode("overwrite")
-        .options(**_COMMON, lineSep="\n", emptyValue='""', nullValue="")
+        .options(**_COMMON, lineSep="\n", emptyValue='""', nullValue="", compression="gzip")
         .csv(csv_path(root, name))
     )
 
@@ -103,9 +106,6 @@ def ingest_csv_tables(
 def multiset_mismatch(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row: rows of ``left`` missing from ``right`` plus the reverse, as multisets."""
     cols = right.columns
-    a = left.select(*cols)
-    return (
-        a.exceptAll(right)
-        .unionByName(right.exceptAll(a))
-        .agg(F.count(F.lit(1)).alias("mismatched_rows"))
-    )
+    both = left.select(*cols, F.lit(1).alias("__side")).unionByName(right.select(*cols, F.lit(-1).alias("__side")))
+    surplus = both.groupBy(*cols).agg(F.sum("__side").alias("rows"))
+    return surplus.agg(F.coalesce(F.sum(F.abs("rows")), F.lit(0)).alias("mismatched_rows"))

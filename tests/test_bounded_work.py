@@ -75,3 +75,11 @@ def test_repeated_keys_are_counted_after_dealing_them_out(raw_events, plan_of):
     assert "REPARTITION_BY_NUM" in plan_of(report)
     repeated = {r.table_name: r.violations for r in report.where("check = 'repeated_key'").collect()}
     assert repeated == {"users": 0, "sessions": 0, "subscriptions": 0, "invoices": 0, "app_events": 3}
+
+
+def test_multisets_are_compared_in_one_pass(spark, plan_of):
+    left = spark.range(5).selectExpr("nullif(id, 0) AS a").unionAll(spark.range(1, 2))
+    right = spark.range(1, 7).selectExpr("id AS a")
+    mismatch = multiset_mismatch(left, right)
+    assert plan_of(mismatch).count("Range (") == 3
+    assert mismatch.first()[0] == 4  # NULL and a second 1 on the left, 5 and 6 on the right
