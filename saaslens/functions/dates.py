@@ -36,6 +36,10 @@ CANONICAL = (
     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?$"
 )
 
+# What Spark's own cast reads as it stands; most values are written so.
+PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+
+
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
@@ -62,8 +66,8 @@ def _from_stripped(t: Column) -> Column:
 def parse_timestamp(col: Column | str) -> Column:
     """Parse raw date text by the date rule; unparseable text gives NULL.
 
-    The stripped text is matched against the three layouts in order (ISO
-    first, the common case, so most values need one match); the matching
+    A plain ISO value, the common case, is matched once and cast.  Any other is
+    stripped and matched against the three layouts in order; the matching
     layout is rearranged by fixed positions and goes through Spark's own
     string to ``timestamp_ntz`` cast, which rejects impossible calendar days.
 
@@ -74,7 +78,9 @@ def parse_timestamp(col: Column | str) -> Column:
     stripped once.  Measured at 600k events: 3x faster than the inlined form
     in filter-heavy plans, at a small cost in plain projections.
     """
-    return F.transform(F.array(strip_blank(col)), _from_stripped)[0]
+    text = (F.col(col) if isinstance(col, str) else col).cast("string")
+    other = F.transform(F.array(strip_blank(text)), _from_stripped)[0]
+    return F.when(text.rlike(PLAIN), text.try_cast("timestamp_ntz")).otherwise(other)
 
 
 def utc_wallclock(col: Column | str) -> Column:

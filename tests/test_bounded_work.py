@@ -83,3 +83,9 @@ def test_multisets_are_compared_in_one_pass(spark, plan_of):
     mismatch = multiset_mismatch(left, right)
     assert plan_of(mismatch).count("Range (") == 3
     assert mismatch.first()[0] == 4  # NULL and a second 1 on the left, 5 and 6 on the right
+
+
+@pytest.mark.parametrize("end", ["\n", "\u0085", "\u2028", "\u00a0"])
+def test_plain_dates_with_blanks_still_parse(spark, end):
+    got = spark.createDataFrame([("2025-01-02" + end,)], "v string").select(parse_timestamp("v").cast("string")).first()[0]
+    assert got == "2025-01-02 00:00:00"
