@@ -194,15 +194,18 @@ def _count_windows(sink: str, window: list[str], member: str):
 
     def count(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = batch.agg(F.max("received_utc")).first()[0]
-        if latest is None:
-            return
-        earlier = clock_before(spark, batch_id)
-        clock = max(latest, earlier or latest)
-        on_time = batch.where(F.col("received_utc") < F.col("deadline"))
-        keys = on_time.select(*window, member, "deadline").distinct().withColumn(day, F.to_date("deadline")).persist()
+        # The batch is read and parsed once: arrivals of each member give the clock and what came in time.
+        arrivals = batch.groupBy(*window, member, "deadline").agg(F.min("received_utc").alias("first"), F.max("received_utc").alias("last"))
+        arrivals = arrivals.withColumn(day, F.to_date("deadline")).persist()
         try:
-            first_day = keys.agg(F.min(day)).first()[0] if earlier is None else earlier.date()
+            in_time = F.col("first") < F.col("deadline")
+            latest, first_day = arrivals.agg(F.max("last"), F.min(F.when(in_time, F.col(day)))).first()
+            if latest is None:
+                return
+            earlier = clock_before(spark, batch_id)
+            clock = max(latest, earlier or latest)
+            keys = arrivals.where(in_time).select(*window, member, "deadline", day)
+            first_day = earlier.date() if earlier else first_day
             _write_batch(keys, keys_at, day, batch_id)
             per_window = lambda df: df.groupBy(*window).agg(F.count_distinct(member).alias("members"))
             open_before = F.lit(True) if earlier is None else F.col("deadline") > F.lit(earlier)
@@ -213,7 +216,7 @@ def _count_windows(sink: str, window: list[str], member: str):
             per_window(closing).write.mode("overwrite").parquet(f"{sink}/closed/batch_id={batch_id}")
             per_window(keys.where(~open_before)).write.mode("overwrite").parquet(f"{sink}/late/batch_id={batch_id}")
         finally:
-            keys.unpersist()
+            arrivals.unpersist()
         now = spark.range(1).select(F.lit(clock).alias("clock"))
         now.write.mode("overwrite").parquet(f"{sink}/clock/batch_id={batch_id}")
 

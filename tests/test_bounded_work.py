@@ -85,6 +85,25 @@ def test_multisets_are_compared_in_one_pass(spark, plan_of):
     assert mismatch.first()[0] == 4  # NULL and a second 1 on the left, 5 and 6 on the right
 
 
+def test_counting_streams_read_a_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(name):
+        read.add(1)
+        return name
+
+    batch = spark.range(20).select(
+        F.to_date(F.lit("2025-01-01")).alias("activity_date"),
+        seen(F.col("id").cast("string")).alias("user_id"),
+        F.expr("timestamp_ntz'2025-01-05 00:00:00'").alias("deadline"),
+        F.expr("timestamp_ntz'2025-01-01 12:00:00'").alias("received_utc"),
+    )
+    streams._count_windows(str(tmp_path / "sink"), ["activity_date"], "user_id")(batch, 0)
+    assert read.value == 20
+    assert streams.daily_active_users_result(spark, str(tmp_path / "sink")).first().active_users == 20
+
+
 @pytest.mark.parametrize("end", ["\n", "\u0085", "\u2028", "\u00a0"])
 def test_plain_dates_with_blanks_still_parse(spark, end):
     got = spark.createDataFrame([("2025-01-02" + end,)], "v string").select(parse_timestamp("v").cast("string")).first()[0]
