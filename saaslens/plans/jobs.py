@@ -119,6 +119,6 @@ def marts_build(
     period: Period = BUSINESS_PERIOD,
 ) -> DataFrame:
     """Stage the raw tables into ``staged``, then build the marts into ``target``."""
-    staging_run(spark, source, staged).collect()
+    staging_run(spark, source, staged)  # writes the tables; its audit is computed only when asked for
     plans = load_tables(spark, source, ["plans"])["plans"]
     return build_marts(spark, staged, plans, target, period)

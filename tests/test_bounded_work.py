@@ -62,6 +62,19 @@ def test_references_read_each_table_once(spark, plan_of):
     assert counts.first().asDict() == {"child_rows": 6, "null_keys": 1, "orphan_rows": 2, "duplicate_parent_keys": 1}
 
 
+def test_repeated_keys_are_listed_without_a_join(spark, raw_events, plan_of):
+    tables = {
+        "users": spark.createDataFrame([(1, "2025-01-01", 1), (1, "2025-01-01", 2), (None, "2025-01-01", 3), (None, "2025-01-01", 4)], "user_id bigint, signup_date string, _seq bigint"),
+        "sessions": spark.createDataFrame([], "session_id bigint, user_id bigint, session_date string, _seq bigint"),
+        "subscriptions": spark.createDataFrame([], "subscription_id bigint, start_date string, end_date string"),
+        "invoices": spark.createDataFrame([], "invoice_id bigint, period_start string, period_end string, invoice_date string, amount string"),
+        "app_events": raw_events,
+    }
+    failing = quality.raw_failing_rows(tables, keys=())
+    assert "Join" not in plan_of(failing)
+    assert sorted((r.row_id, r.raw_value) for r in failing.where("check = 'repeated_key'").collect()) == [(1, "1"), (2, "1")]
+
+
 def test_repeated_keys_are_counted_after_dealing_them_out(raw_events, plan_of):
     none = raw_events.limit(0)
     tables = {
@@ -104,6 +117,12 @@ def test_counting_streams_read_a_batch_once(spark, tmp_path):
     assert streams.daily_active_users_result(spark, str(tmp_path / "sink")).first().active_users == 20
 
 
+def test_marts_do_not_wait_for_the_staging_audit(spark, tmp_path, monkeypatch, sf001):
+    monkeypatch.setattr(jobs.staging, "staging_audit", lambda raw, written: None)
+    counts = jobs.marts_build(spark, sf001, str(tmp_path / "staged"), str(tmp_path / "marts"))
+    assert {r.table_name for r in counts.collect()} == {"dim_user", "dim_plan", "dim_date", "fact_subscription", "fact_invoice", "fact_activity"}
+
+
 @pytest.mark.parametrize("end", ["\n", "\u0085", "\u2028", "\u00a0"])
 def test_plain_dates_with_blanks_still_parse(spark, end):
     got = spark.createDataFrame([("2025-01-02" + end,)], "v string").select(parse_timestamp("v").cast("string")).first()[0]
