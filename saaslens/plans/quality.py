@@ -192,8 +192,9 @@ def _failing(table: str, df: DataFrame, checks) -> DataFrame:
 def raw_failing_rows(tables: Mapping[str, DataFrame], keys=FOREIGN_KEYS) -> DataFrame:
     """The raw rows behind the validation report, once for each column and check that they fail.
 
-    Of repeated keys every row is listed, the first included.  Dangling keys are
-    found among key counts first; raw rows are then only tested for being among them.
+    Of repeated keys every row is listed, the first included.  For dangling keys,
+    a task holds the distinct keys of the referenced table and passes the rows by
+    them, so that no task sorts rows or keeps those of a busy key.
     """
     frames = [_failing(table, tables[table], checks) for table, checks in _value_checks().items()]
     for table, col in TABLE_KEYS.items():
@@ -201,11 +202,9 @@ def raw_failing_rows(tables: Mapping[str, DataFrame], keys=FOREIGN_KEYS) -> Data
         frames.append(_failing(table, rows.where("__copies > 1"), [(col, "repeated_key", F.lit(True))]))
     for fk in keys:
         child, parent = tables[fk.child_table], tables[fk.parent_table]
-        known = parent.select(F.col(fk.parent_column).alias("k")).where("k IS NOT NULL").distinct()
-        dangling = _key_counts(child, fk.child_column).join(known, "k", "left_anti").select(F.col("k").alias(fk.child_column))
-        frames.append(
-            _failing(fk.child_table, child.join(dangling, fk.child_column, "left_semi"), [(fk.child_column, "orphan", F.lit(True))])
-        )
+        known = parent.select(F.col(fk.parent_column).alias(fk.child_column)).distinct().hint("shuffle_hash")
+        dangling = child.where(F.col(fk.child_column).isNotNull()).join(known, fk.child_column, "left_anti")
+        frames.append(_failing(fk.child_table, dangling, [(fk.child_column, "orphan", F.lit(True))]))
     return _union(frames)
 
 

@@ -75,6 +75,24 @@ def test_repeated_keys_are_listed_without_a_join(spark, raw_events, plan_of):
     assert sorted((r.row_id, r.raw_value) for r in failing.where("check = 'repeated_key'").collect()) == [(1, "1"), (2, "1")]
 
 
+def test_dangling_keys_are_found_without_sorting_rows(spark, raw_events, plan_of):
+    users = spark.createDataFrame([(1, "2025-01-01", 1), (1, "2025-01-01", 2), (2, "2025-01-01", 3), (None, "2025-01-01", 4)], "user_id bigint, signup_date string, _seq bigint")
+    events = raw_events.withColumn("user_id", F.when(F.col("user_id") > 0, F.col("user_id")))
+    none = events.limit(0)
+    tables = {
+        "users": users,
+        "sessions": none.selectExpr("event_id AS session_id", "event_date AS session_date", "event_id AS _seq"),
+        "subscriptions": none.selectExpr("event_id AS subscription_id", "event_date AS start_date"),
+        "invoices": none.selectExpr("event_id AS invoice_id", "event_date AS invoice_date", "'1' AS amount"),
+        "app_events": events,
+    }
+    failing = quality.raw_failing_rows(tables, keys=[quality.ForeignKey("app_events", "user_id", "users", "user_id")])
+    dangling = failing.where("check = 'orphan'")
+    plan = plan_of(dangling)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted((r.row_id, r.raw_value) for r in dangling.collect()) == [(i, "3") for i in range(3, 40, 4)]
+
+
 def test_repeated_keys_are_counted_after_dealing_them_out(raw_events, plan_of):
     none = raw_events.limit(0)
     tables = {
