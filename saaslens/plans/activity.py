@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from saaslens.functions import epoch_micros, ratio, utc_wallclock
 from saaslens.operators.calendar import Period, day_spine, month_spine, week_spine, week_start
+from saaslens.operators.partitions import deal_out
 from saaslens.plans.marts import with_marts
 
 MONEY = "decimal(18,2)"
@@ -79,46 +80,37 @@ def monthly_active_users(user_days: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _trailing_distinct(user_days: DataFrame, width: int) -> DataFrame:
-    """(day, delta) contributions whose running sum is the trailing distinct count."""
-    nxt = F.lead("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date"))
-    d = user_days.select("user_id", "activity_date").withColumn("next_day", nxt)
-    end = F.date_add("activity_date", width)
-    stop = F.when(F.col("next_day").isNull(), end).otherwise(F.least("next_day", end))
-    return d.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("activity_date").alias("day"), F.lit(1).alias("delta")),
-                F.struct(stop.alias("day"), F.lit(-1).alias("delta")),
-            )
-        ).alias("c")
-    ).select("c.day", "c.delta")
-
-
-def rolling_active_users(user_days: DataFrame, period: Period) -> DataFrame:
-    """Per day: distinct users active that day, in the trailing 7 and 30 days."""
-    spark = user_days.sparkSession
-    spine = day_spine(spark, period, "day")
-    out = spine
-    for name, width in (("dau", 1), ("wau_7d", 7), ("mau_30d", 30)):
-        in_reach = _between(user_days, period.first_day - timedelta(days=width - 1), period.last_day)
-        sums = (
-            _trailing_distinct(in_reach, width)
-            .where(F.col("day") <= period.last)
-            .groupBy("day")
-            .agg(F.sum("delta").alias("delta"))
-        )
-        days = spine.withColumn("delta", F.lit(0)).unionByName(sums)
-        running = (
-            days.groupBy("day")
-            .agg(F.sum("delta").alias("delta"))
-            .withColumn(name, F.sum("delta").over(Window.orderBy("day")))  # one row per calendar day
-            .select("day", name)
-        )
-        out = out.join(running, "day", "left")
-    return out.select(
-        F.col("day").alias("activity_date"), *[_zero(c) for c in ("dau", "wau_7d", "mau_30d")]
-    )
+ROLLING = {"dau": 1, "wau_7d": 7, "mau_30d": 30}
+
+
+def _rolling_changes(user_days: DataFrame) -> DataFrame:
+    """(day, a change per window length): their running sums are the trailing distinct counts."""
+    next_day = F.lead("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date"))
+    change = lambda day, **by: F.struct(day.alias("day"), *[F.lit(by.get(name, 0)).alias(name) for name in ROLLING])
+    came = change(F.col("activity_date"), **dict.fromkeys(ROLLING, 1))
+    # least() skips the NULL after a user's last day
+    left = [change(F.least("next_day", F.date_add("activity_date", width)), **{name: -1}) for name, width in ROLLING.items()]
+    return user_days.select("activity_date", next_day.alias("next_day")).select(F.inline(F.array(came, *left)))
+
+
+def rolling_active_users(user_days: DataFrame, period: Period, partitions: int | None = None) -> DataFrame:
+    """Per day: distinct users active that day, in the trailing 7 and 30 days.
+
+    Each user's days are put in order once for all three, in the given number
+    of partitions or as many as Spark chooses.  A day that leaves a window
+    before the period adds nothing to the counts in it.
+    """
+    in_reach = _between(user_days, period.first_day - timedelta(days=max(ROLLING.values()) - 1), period.last_day)
+    if partitions:
+        in_reach = deal_out(in_reach, ["user_id"], partitions)
+    spine = day_spine(user_days.sparkSession, period, "day")
+    changes = _rolling_changes(in_reach).where(F.col("day") <= period.last)
+    per_day = changes.groupBy("day").agg(*[F.sum(name).alias(name) for name in ROLLING])
+    days = spine.withColumns({name: F.lit(0).cast("bigint") for name in ROLLING}).unionByName(per_day)
+    summed = days.groupBy("day").agg(*[F.sum(name).alias(name) for name in ROLLING])
+    calendar = Window.orderBy("day")  # one row per calendar day
+    running = summed.select("day", *[F.sum(name).over(calendar).alias(name) for name in ROLLING])
+    return spine.join(running, "day", "left").select(F.col("day").alias("activity_date"), *[_zero(name) for name in ROLLING])
 
 
 def stickiness(user_days: DataFrame, period: Period) -> DataFrame:

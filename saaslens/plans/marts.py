@@ -191,15 +191,14 @@ def fact_activity(stg_events: DataFrame) -> DataFrame:
 def user_days(stg_events: DataFrame) -> DataFrame:
     """Distinct (user_id, UTC activity_date): the days each user was active.
 
-    Taken straight from the staged events in one aggregation (partial per
-    task, so a heavy account leaves each map task as one row per day); it
+    Taken straight from the staged events, dealt by user and day in partitions
+    of a bounded number of rows, so a heavy account is spread over its days; it
     equals the distinct (user, day) pairs of the activity fact.
     """
-    return (
-        stg_events.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
-        .select("user_id", F.to_date("event_date").alias("activity_date"))
-        .distinct()
+    days = stg_events.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull()).select(
+        "user_id", F.to_date("event_date").alias("activity_date")
     )
+    return deal_out(days, ["user_id", "activity_date"], partitions_for(stg_events)).distinct()
 
 
 def payers(invoice_fact: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from saaslens.operators.calendar import Period, dim_date
+from saaslens.operators.partitions import deal_out
 from saaslens.plans import marts, staging
 from saaslens.sources.tables import Namespace, as_namespace, scan_table
 
@@ -38,6 +39,7 @@ class Warehouse:
         self.source = as_namespace(source) if source is not None else None
         self._tables = dict(tables or {})
         self.period = period
+        self._activity_by_month: DataFrame | None = None  # the activity fact as written
 
     @classmethod
     def from_written(
@@ -59,9 +61,8 @@ class Warehouse:
         if marts_at is not None:
             for name in ("dim_user", "dim_plan", "fact_subscription", "fact_invoice", "fact_activity"):
                 wh.__dict__[name] = scan_table(spark, marts_at, name)
-            activity = wh.__dict__["fact_activity"]
-            wh.__dict__["user_days"] = activity.select("user_id", "activity_date", "activity_month").distinct()
-            wh.__dict__["fact_activity"] = activity.drop("activity_month")
+            wh._activity_by_month = wh.__dict__["fact_activity"]
+            wh.__dict__["fact_activity"] = wh._activity_by_month.drop("activity_month")
         return wh
 
     def raw(self, name: str) -> DataFrame:
@@ -122,7 +123,10 @@ class Warehouse:
 
     @cached_property
     def user_days(self) -> DataFrame:
-        return marts.user_days(self.stg_events)
+        if self._activity_by_month is None:
+            return marts.user_days(self.stg_events)
+        days = self._activity_by_month.select("user_id", "activity_date", "activity_month")
+        return deal_out(days, ["user_id", "activity_date"]).distinct()
 
     @cached_property
     def payers(self) -> DataFrame:

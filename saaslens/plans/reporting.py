@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saaslens.operators.partitions import partitions_for
 from saaslens.plans import acquisition, activity, lifecycle, revenue
 from saaslens.plans.jobs import repeated_keys
 from saaslens.plans.marts import MART_KEYS
@@ -52,7 +53,7 @@ def _check(name: str, violations: DataFrame) -> DataFrame:
 def kpi_consistency_checks(wh: Warehouse, mart_tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Cross-checks between published metrics; every check passes on correct inputs."""
     p = wh.period
-    rolling = activity.rolling_active_users(wh.user_days, p)
+    rolling = activity.rolling_active_users(wh.user_days, p, partitions_for(wh.stg_events))
     dau = activity.daily_active_users(wh.user_days, p)
     conv = acquisition.conversion_by_channel(wh.dim_user, wh.payers)
     ltv = revenue.ltv_by_plan(wh.fact_invoice, wh.dim_plan)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saaslens.operators import cleaning, eda, profiling
+from saaslens.operators.partitions import partitions_for
 from saaslens.plans import (
     acquisition, activity, attribution, curve_fit, history, jobs, lifecycle, quality, recognition, release, reporting, retention, revenue,
     survival, value_forecast,
@@ -439,7 +440,7 @@ def monthly_active_users(spark, source) -> DataFrame:
 def rolling_active_users(spark, source) -> DataFrame:
     """Per day: users active that day, in the trailing 7 and 30 days."""
     wh = warehouse(spark, source)
-    return activity.rolling_active_users(wh.user_days, wh.period)
+    return activity.rolling_active_users(wh.user_days, wh.period, partitions_for(wh.stg_events))
 
 
 def stickiness(spark, source) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from saaslens.functions import parse_timestamp
+from saaslens.operators.calendar import Period
 from saaslens.operators.partitions import partitions_for
-from saaslens.plans import history, jobs, marts, quality
+from saaslens.plans import activity, history, jobs, marts, quality
 from saaslens.sources.csv import multiset_mismatch
 from saaslens.streaming import events as streams
 
@@ -145,3 +148,23 @@ def test_marts_do_not_wait_for_the_staging_audit(spark, tmp_path, monkeypatch, s
 def test_plain_dates_with_blanks_still_parse(spark, end):
     got = spark.createDataFrame([("2025-01-02" + end,)], "v string").select(parse_timestamp("v").cast("string")).first()[0]
     assert got == "2025-01-02 00:00:00"
+
+
+def test_user_days_are_dealt_out_once(raw_events, plan_of):
+    days = marts.user_days(raw_events.withColumn("event_date", parse_timestamp("event_date")))
+    plan = plan_of(days)
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 1
+    assert sorted((r.user_id, r.activity_date.day) for r in days.collect()) == [(i, i + 1) for i in range(4)]
+
+
+def test_rolling_counts_order_the_days_of_a_user_once(spark, plan_of):
+    period = Period(date(2025, 1, 1), date(2025, 2, 28))
+    days = spark.sql("SELECT id % 3 AS user_id, date_add(DATE'2024-12-01', CAST(id * id % 97 AS INT)) AS activity_date FROM range(90)").distinct()
+    rolling = activity.rolling_active_users(days, period, partitions=7)
+    plan = plan_of(rolling)
+    assert plan.count("Window [lead(") == 1 and "REPARTITION_BY_NUM" in plan
+    active = {(r.user_id, r.activity_date) for r in days.collect()}
+    trailing = lambda day, width: len({u for u, d in active if day - timedelta(days=width) < d <= day})
+    got = rolling.collect()
+    assert len(got) == 59
+    assert all((r.dau, r.wau_7d, r.mau_30d) == tuple(trailing(r.activity_date, w) for w in (1, 7, 30)) for r in got)
