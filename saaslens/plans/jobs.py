@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saaslens.operators.calendar import Period, month_start
+from saaslens.operators.partitions import deal_out
 from saaslens.plans import marts, staging
 from saaslens.plans.model import BUSINESS_PERIOD, Warehouse
 from saaslens.sources.contracts import RAW_TABLES, STAGING_INPUTS, check_contracts
@@ -62,6 +63,11 @@ def repeated_keys(df: DataFrame, keys) -> DataFrame:
     )
 
 
+def stored_keys(table: DataFrame, keys) -> DataFrame:
+    """The keys of a stored table, dealt out so that a task counts a bounded number of them."""
+    return deal_out(table.select(*keys), keys)
+
+
 def write_marts(
     spark: SparkSession,
     staged: Namespace | str,
@@ -103,7 +109,7 @@ def build_marts(
     written = write_marts(spark, staged, plans, target, period)
     checks = None
     for name, keys in marts.MART_KEYS.items():
-        r = repeated_keys(written[name], keys).select(F.lit(name).alias("table_name"), "repeated")
+        r = repeated_keys(stored_keys(written[name], keys), keys).select(F.lit(name).alias("table_name"), "repeated")
         checks = r if checks is None else checks.unionByName(r)
     bad = [r["table_name"] for r in checks.where(F.col("repeated") > 0).collect()]
     if bad:

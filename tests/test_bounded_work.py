@@ -168,3 +168,9 @@ def test_rolling_counts_order_the_days_of_a_user_once(spark, plan_of):
     got = rolling.collect()
     assert len(got) == 59
     assert all((r.dau, r.wau_7d, r.mau_30d) == tuple(trailing(r.activity_date, w) for w in (1, 7, 30)) for r in got)
+
+
+def test_keys_of_stored_marts_are_dealt_out_before_they_are_counted(spark, plan_of):
+    repeated = jobs.repeated_keys(jobs.stored_keys(spark.range(6).selectExpr("id % 5 AS k", "id"), ["k"]), ["k"])
+    assert "REPARTITION_BY_NUM" in plan_of(repeated)
+    assert repeated.first().repeated == 1
