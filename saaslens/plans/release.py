@@ -64,7 +64,7 @@ def current_release(spark: SparkSession, store: str) -> Release | None:
 
 def failed_checks(release: Release, source: Namespace | str, period: Period = BUSINESS_PERIOD) -> dict[str, int]:
     """The checks that the written tables fail, with their numbers of violations."""
-    tables = {name: release.table(name) for name in jobs.marts.MART_KEYS}
+    tables = {name: jobs.stored_keys(release.table(name), keys) for name, keys in jobs.marts.MART_KEYS.items()}
     checks = reporting.kpi_consistency_checks(release.warehouse(source, period), tables)
     return {r["check_name"]: r["violations"] for r in checks.where("NOT passed").collect()}
 
