@@ -7,8 +7,10 @@
 * ``date_column_audit``: stored type and first values of each date column.
 
 References are checked by counting the child and parent rows of each key
-together, before the shuffle and after it, so a hot key (an integration account
-producing a tenth of all events) crosses it as one row with its count per task.
+together.  Rows are dealt by key and by the part of the input they come from, in
+partitions of a bounded number of rows, and then the counts by key alone.  So no
+task keeps the keys of a whole file, and a hot key (an integration account
+producing a tenth of all events) is spread over as many tasks as its input.
 """
 
 from __future__ import annotations
@@ -97,7 +99,10 @@ def reference_counts(child: DataFrame, child_col: str, parent: DataFrame, parent
     rows = child.select(F.col(child_col).alias("k"), one.alias("children"), none.alias("parents")).unionAll(
         parent.select(F.col(parent_col).alias("k"), none.alias("children"), one.alias("parents"))
     )
-    keys = rows.groupBy("k").agg(F.sum("children").alias("children"), F.sum("parents").alias("parents"))
+    partitions = partitions_for(rows)
+    sums = [F.sum("children").alias("children"), F.sum("parents").alias("parents")]
+    parts = deal_out(rows.withColumn("part", F.spark_partition_id()), ["k", "part"], partitions).groupBy("k", "part").agg(*sums)
+    keys = deal_out(parts, ["k"], partitions).groupBy("k").agg(*sums)
     has_key = F.col("k").isNotNull()
     children = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("children"))), F.lit(0)).cast("bigint")
     return keys.agg(

@@ -65,6 +65,15 @@ def test_references_read_each_table_once(spark, plan_of):
     assert counts.first().asDict() == {"child_rows": 6, "null_keys": 1, "orphan_rows": 2, "duplicate_parent_keys": 1}
 
 
+def test_keys_of_references_are_dealt_out_before_they_are_counted(spark, plan_of):
+    child = spark.range(0, 40, 1, 4).selectExpr("CASE WHEN id < 20 THEN 1 ELSE nullif(id % 4, 0) END AS k")
+    parent = spark.range(1, 3).unionAll(spark.range(2, 3))
+    counts = quality.reference_counts(child, "k", parent, "id")
+    plan = plan_of(counts)
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
+    assert counts.first().asDict() == {"child_rows": 40, "null_keys": 5, "orphan_rows": 5, "duplicate_parent_keys": 1}
+
+
 def test_repeated_keys_are_listed_without_a_join(spark, raw_events, plan_of):
     tables = {
         "users": spark.createDataFrame([(1, "2025-01-01", 1), (1, "2025-01-01", 2), (None, "2025-01-01", 3), (None, "2025-01-01", 4)], "user_id bigint, signup_date string, _seq bigint"),
